@@ -1,0 +1,22 @@
+"""Joining the log to small catalog tables.
+
+The route catalog and incident list are dimension tables. They are broadcast
+only after their size has been measured against a bound; above it the join
+is left to the planner (a shuffle join), so a catalog that grows never
+becomes an oversized broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table (rows) that is broadcast to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def small_side(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """df marked for broadcast when it holds at most row_limit rows."""
+    if df.limit(row_limit + 1).count() <= row_limit:
+        return F.broadcast(df)
+    return df
