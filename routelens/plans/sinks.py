@@ -162,37 +162,55 @@ def replace_range(
     overwrite-by-filter commit. On file tables the range must cover whole
     partitions: the partitions in range are overwritten dynamically (those
     df leaves empty are dropped), so each partition swaps as a unit.
-    A missing table is created from df.
+    A missing table is created from df. df must hold only rows whose
+    window_start lies in the range, as a rollup of that range does.
     """
     validate_identifier(table)
     spark = df.sparkSession
     partitioning.check_covers(start, end)
     df = _with_partition(df, partitioning)
-    outside = df.where((F.col("window_start") < ts_lit(start)) | (F.col("window_start") >= ts_lit(end)))
-    if outside.limit(1).count() > 0:
-        raise ValueError("replacement rows fall outside the range they replace")
     if not spark.catalog.tableExists(table):
         return write_table(df, table, fmt, partitioning)
     if not fmt.is_file_table:
         cond = (F.col("window_start") >= ts_lit(start)) & (F.col("window_start") < ts_lit(end))
         df.writeTo(table).overwrite(cond)
         return "replaced"
-    existing_cols = spark.table(table).columns
-    if partitioning.column not in existing_cols:
+    if partitioning.column not in spark.table(table).columns:
         raise ValueError(f"{table} is not partitioned by {partitioning.column}; cannot replace a range")
-    ordered = df.select(*existing_cols)
+    return replace_partitions(df, table, partitioning.values(start, end), fmt, partitioning)
+
+
+def replace_partitions(
+    df: DataFrame,
+    table: str,
+    values: list,
+    fmt: TableFormat = PARQUET_ZSTD,
+    partitioning: Partitioning = BY_HOUR,
+) -> str:
+    """Replace whole partitions of a file table: those df holds rows for are
+    overwritten dynamically, the other listed ones are dropped. A missing
+    table is created from df. df must hold rows of the listed partitions only."""
+    validate_identifier(table)
+    spark = df.sparkSession
+    df = _with_partition(df, partitioning)
+    if not spark.catalog.tableExists(table):
+        return write_table(df, table, fmt, partitioning)
+    if not fmt.is_file_table:
+        df.writeTo(table).overwrite(F.col(partitioning.column).isin(list(values)))
+        return "replaced"
+    existing_cols = spark.table(table).columns
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, None)
     spark.conf.set(key, "dynamic")
     try:
-        ordered.write.option("compression", fmt.compression).insertInto(table, overwrite=True)
+        df.select(*existing_cols).write.option("compression", fmt.compression).insertInto(table, overwrite=True)
     finally:
         if previous is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
     written = {r[0] for r in df.select(partitioning.column).distinct().collect()}
-    for value in partitioning.values(start, end):
+    for value in values:
         if value not in written:
             spark.sql(
                 f"ALTER TABLE {table} DROP IF EXISTS PARTITION "
