@@ -252,3 +252,65 @@ def backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
         datetime(2026, 2, 16, 3, tzinfo=UTC),
     )
     return plan
+
+
+_TYPED_COLUMNS = ", ".join(f'"{c}"' for c in ACCESS_LOG_COLUMNS)
+
+ACCESS_LOG_TYPED_SQL = f"SELECT {_TYPED_COLUMNS} FROM access_log"
+
+TRAILING_HOUR_SLICE_SQL = f"""
+SELECT {_TYPED_COLUMNS} FROM access_log
+WHERE "timestamp" >= TIMESTAMPTZ '2026-02-09 17:00:00+00' AND "timestamp" < TIMESTAMPTZ '2026-02-09 18:00:00+00'
+"""
+
+
+def _route_hour_sql(start: str, end: str, stamp: str) -> str:
+    return f"""
+SELECT http_route, hostname, count(*) AS request_count, avg(response_time_ms) AS avg_response_time_ms,
+    min(response_time_ms) AS min_response_time_ms, max(response_time_ms) AS max_response_time_ms,
+    CAST(sum(bytes_sent) AS BIGINT) AS total_bytes_sent, CAST(sum(bytes_received) AS BIGINT) AS total_bytes_received,
+    to_timestamp(b * 300) AS window_start, to_timestamp((b + 1) * 300) AS window_end,
+    TIMESTAMPTZ '{stamp}+00' AS processed_at
+FROM (SELECT *, floor(epoch_us("timestamp") / 300000000)::BIGINT AS b FROM access_log
+      WHERE "timestamp" >= TIMESTAMPTZ '{start}+00' AND "timestamp" < TIMESTAMPTZ '{end}+00')
+GROUP BY b, http_route, hostname"""
+
+
+HOURLY_ROLLUP_ROUTE_TABLE_SQL = _route_hour_sql("2026-02-09 17:00:00", "2026-02-09 18:00:00", "2026-02-09 18:05:00")
+
+HOURLY_ROLLUP_STATUS_TABLE_SQL = """
+SELECT http_route, status_code, count(*) AS count, to_timestamp(b * 300) AS window_start,
+    to_timestamp((b + 1) * 300) AS window_end, TIMESTAMPTZ '2026-02-09 18:05:00+00' AS processed_at
+FROM (SELECT *, floor(epoch_us("timestamp") / 300000000)::BIGINT AS b FROM access_log
+      WHERE "timestamp" >= TIMESTAMPTZ '2026-02-09 17:00:00+00' AND "timestamp" < TIMESTAMPTZ '2026-02-09 18:00:00+00')
+GROUP BY b, http_route, status_code
+"""
+
+SINK_CREATE_APPEND_SQL = (
+    _route_hour_sql("2026-02-09 16:00:00", "2026-02-09 17:00:00", "2026-02-09 17:05:00")
+    + "\nUNION ALL"
+    + _route_hour_sql("2026-02-09 17:00:00", "2026-02-09 18:00:00", "2026-02-09 18:05:00")
+)
+
+ROLLUP_RERUN_REPLACE_SQL = (
+    _route_hour_sql("2026-02-09 16:00:00", "2026-02-09 17:00:00", "2026-02-09 17:05:00")
+    + "\nUNION ALL"
+    + _route_hour_sql("2026-02-09 17:00:00", "2026-02-09 18:00:00", "2026-02-09 19:00:00")
+)
+
+_WHOLE_LOG_ROUTE_SQL = """
+SELECT http_route, hostname, count(*) AS request_count, avg(response_time_ms) AS avg_response_time_ms,
+    min(response_time_ms) AS min_response_time_ms, max(response_time_ms) AS max_response_time_ms,
+    CAST(sum(bytes_sent) AS BIGINT) AS total_bytes_sent, CAST(sum(bytes_received) AS BIGINT) AS total_bytes_received,
+    to_timestamp(b * 300) AS window_start, to_timestamp((b + 1) * 300) AS window_end,
+    CASE WHEN b // 288 = 20493 THEN TIMESTAMPTZ '{day_stamp}+00'
+         ELSE TIMESTAMPTZ '2026-02-16 01:00:00+00' END AS processed_at,
+    CAST(to_timestamp(b // 288 * 86400) AT TIME ZONE 'UTC' AS DATE) AS bucket_date
+FROM (SELECT *, floor(epoch_us("timestamp") / 300000000)::BIGINT AS b FROM access_log WHERE "timestamp" IS NOT NULL)
+GROUP BY b, http_route, hostname
+"""
+
+PARTITIONED_ROLLUP_WRITE_SQL = _WHOLE_LOG_ROUTE_SQL.format(day_stamp="2026-02-16 01:00:00")
+
+# 2026-02-09 is day 20493 since the epoch; its rows carry the recompute stamp.
+DAY_PARTITION_OVERWRITE_SQL = _WHOLE_LOG_ROUTE_SQL.format(day_stamp="2026-02-16 02:00:00")
