@@ -314,3 +314,35 @@ PARTITIONED_ROLLUP_WRITE_SQL = _WHOLE_LOG_ROUTE_SQL.format(day_stamp="2026-02-16
 
 # 2026-02-09 is day 20493 since the epoch; its rows carry the recompute stamp.
 DAY_PARTITION_OVERWRITE_SQL = _WHOLE_LOG_ROUTE_SQL.format(day_stamp="2026-02-16 02:00:00")
+
+
+def incremental_route_rollup_upsert(
+    spark: SparkSession,
+    tables_dir: str,
+    first_cutoff: datetime = datetime(2026, 2, 2, 1, tzinfo=UTC),
+    last_cutoff: datetime = datetime(2026, 2, 20, tzinfo=UTC),
+    hourly_runs_before_stop: int = 6,
+) -> DataFrame:
+    """Hourly incremental runs from first_cutoff; after a few runs the job is
+    stopped, and on resuming it catches up the remaining cutoffs up to
+    last_cutoff from its remembered progress. Returns the route table."""
+    from routelens.plans.incremental import IncrementalRouteRollup, hourly_cutoffs
+
+    log = raw_access_log(spark, tables_dir)
+    job = IncrementalRouteRollup(spark, fresh_location(spark, "incremental-routes"), fresh_location(spark, "progress"))
+    for cutoff in hourly_cutoffs(first_cutoff, last_cutoff)[:hourly_runs_before_stop]:
+        job.run(log, cutoff)
+    resumed = IncrementalRouteRollup(spark, job.table_path, job.progress_path)
+    resumed.catch_up(log, last_cutoff)
+    return resumed.table()
+
+
+INCREMENTAL_ROUTE_ROLLUP_UPSERT_SQL = """
+SELECT http_route, hostname, count(*) AS request_count, avg(response_time_ms) AS avg_response_time_ms,
+    min(response_time_ms) AS min_response_time_ms, max(response_time_ms) AS max_response_time_ms,
+    CAST(sum(bytes_sent) AS BIGINT) AS total_bytes_sent, CAST(sum(bytes_received) AS BIGINT) AS total_bytes_received,
+    to_timestamp(b * 300) AS window_start, to_timestamp((b + 1) * 300) AS window_end
+FROM (SELECT *, floor(epoch_us("timestamp") / 300000000)::BIGINT AS b FROM access_log
+      WHERE "timestamp" IS NOT NULL AND ingested_at <= TIMESTAMPTZ '2026-02-20 00:00:00+00')
+GROUP BY b, http_route, hostname
+"""
