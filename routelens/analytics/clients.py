@@ -173,54 +173,36 @@ def sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFram
     silence longer than gap_seconds.
 
     Within one gap-wide slot of time no two requests can be more than the gap
-    apart, so a session can only break between slots. The log is therefore
-    reduced to one row per (client, slot) - first and last time and count -
-    and the break detection runs over those slot rows. A client's slot series
-    is bounded by the time span, not by its traffic, so a crawler sending a
-    third of all rows costs no more than any steady client. Distinct routes
-    are counted from (client, slot, route) rows mapped to their session.
+    apart, so a session can only break between slots. The log is reduced once
+    to (client, slot, route) rows with first/last time and count; one window
+    pass over a client's rows then finds each slot's first request, the last
+    request of all earlier slots, whether the slot starts a session, and the
+    session's starting slot. A client's rows are bounded by the time span
+    (and routes), not by its traffic, so a crawler sending a third of all
+    rows costs no more than any steady client.
     """
-    base = log.where(F.col("timestamp").isNotNull() & F.col("remote_addr").isNotNull())
-    slot = F.floor(F.unix_micros("timestamp") / F.lit(gap_seconds * 1_000_000)).alias("slot")
     keys = ["remote_addr", "user_agent"]
-    slots = base.groupBy(*keys, slot).agg(
-        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("n")
+    slot = F.floor(F.unix_micros("timestamp") / F.lit(gap_seconds * 1_000_000)).alias("slot")
+    pieces = (
+        log.where(F.col("timestamp").isNotNull() & F.col("remote_addr").isNotNull())
+        .groupBy(*keys, slot, "http_route")
+        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("n"))
     )
     w = Window.partitionBy(*keys).orderBy("slot")
-    gap_us = F.unix_micros("first") - F.unix_micros(F.lag("last").over(w))
-    starts = F.when(gap_us.isNull() | (gap_us > gap_seconds * 1_000_000), 1).otherwise(0)
-    slots = slots.withColumn("session_no", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    per_session = slots.groupBy(*keys, "session_no").agg(
+    slot_first = F.min("first").over(w.rangeBetween(0, 0))
+    before_last = F.max("last").over(w.rangeBetween(Window.unboundedPreceding, -1))
+    gap_us = F.unix_micros(slot_first) - F.unix_micros(before_last)
+    starts = before_last.isNull() | (gap_us > gap_seconds * 1_000_000)
+    marked = pieces.withColumn("start_slot", F.when(starts, F.col("slot")))
+    sessioned = marked.withColumn(
+        "session_slot", F.max("start_slot").over(w.rangeBetween(Window.unboundedPreceding, 0))
+    )
+    return sessioned.groupBy(*keys, "session_slot").agg(
         F.min("first").alias("session_start"),
         F.max("last").alias("session_end"),
         F.sum("n").cast("bigint").alias("requests"),
-    )
-    slot_routes = base.where(F.col("http_route").isNotNull()).select(*keys, slot, "http_route").distinct()
-    s = slots.select(*keys, "slot", "session_no").alias("s")
-    r = slot_routes.alias("r")
-    routed = r.join(
-        s,
-        (F.col("r.remote_addr") == F.col("s.remote_addr"))
-        & F.col("r.user_agent").eqNullSafe(F.col("s.user_agent"))
-        & (F.col("r.slot") == F.col("s.slot")),
-    ).select(F.col("s.remote_addr"), F.col("s.user_agent"), F.col("s.session_no"), F.col("r.http_route"))
-    route_counts = routed.groupBy(*keys, "session_no").agg(F.countDistinct("http_route").alias("routes"))
-    p = per_session.alias("p")
-    c = route_counts.alias("c")
-    return p.join(
-        c,
-        (F.col("p.remote_addr") == F.col("c.remote_addr"))
-        & F.col("p.user_agent").eqNullSafe(F.col("c.user_agent"))
-        & (F.col("p.session_no") == F.col("c.session_no")),
-        "left",
-    ).select(
-        F.col("p.remote_addr").alias("remote_addr"),
-        F.col("p.user_agent").alias("user_agent"),
-        "session_start",
-        "session_end",
-        "requests",
-        F.coalesce(F.col("c.routes"), F.lit(0)).cast("bigint").alias("routes"),
-    )
+        F.countDistinct("http_route").alias("routes"),
+    ).select(*keys, "session_start", "session_end", "requests", "routes")
 
 
 def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
