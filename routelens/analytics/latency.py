@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routelens.functions.time import FIVE_MINUTES, bucket_start, day_start, hour_start
+from routelens.operators.quantiles import nearest_rank
 from routelens.sources.tables import raw_access_log
 
 # Histogram bucket edges in milliseconds, lowest to highest.
@@ -22,16 +23,20 @@ def _nearest_rank(col: str, q: float):
 
 
 def percentiles_exact(log: DataFrame) -> DataFrame:
-    """Nearest-rank p50/p95/p99 latency per (UTC hour, route)."""
-    return (
-        log.where(F.col("timestamp").isNotNull())
-        .groupBy(hour_start("timestamp").alias("window_start"), "http_route")
-        .agg(
-            F.count("response_time_ms").alias("n"),
-            _nearest_rank("response_time_ms", 0.5).alias("p50_ms"),
-            _nearest_rank("response_time_ms", 0.95).alias("p95_ms"),
-            _nearest_rank("response_time_ms", 0.99).alias("p99_ms"),
-        )
+    """Nearest-rank p50/p95/p99 latency per (UTC hour, route).
+
+    Uses the distributed nearest-rank operator, so an hour of a hot route is
+    ranked across many tasks rather than gathered in one.
+    """
+    timed = log.where(F.col("timestamp").isNotNull()).select(
+        hour_start("timestamp").alias("window_start"), "http_route", "response_time_ms"
+    )
+    return nearest_rank(
+        timed,
+        ["window_start", "http_route"],
+        "response_time_ms",
+        {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99},
+        count_name="n",
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from routelens.functions.requests import count_where
 from routelens.functions.time import hour_start, seconds_between, shift
+from routelens.operators.quantiles import nearest_rank
 from routelens.sources.schema import RAW_LOG_COLUMNS
 from routelens.sources.tables import raw_access_log
 
@@ -135,20 +136,21 @@ def duplicate_request_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_delays(log: DataFrame) -> DataFrame:
     """Per UTC hour of request time: rows, nearest-rank p50/p99 and max of the
-    arrival delay in seconds, and rows arriving over an hour late."""
-    delay = seconds_between("ingested_at", "timestamp")
-    return (
-        log.where(F.col("timestamp").isNotNull())
-        .select(hour_start("timestamp").alias("window_start"), delay.alias("delay_s"))
-        .groupBy("window_start")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay_s)").alias("p50_s"),
-            F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY delay_s)").alias("p99_s"),
-            F.max("delay_s").alias("max_s"),
-            count_where(F.col("delay_s") > 3600).alias("late_1h"),
-        )
+    arrival delay in seconds, and rows arriving over an hour late.
+
+    Delays are microsecond-distinct, so the percentiles use the distributed
+    nearest-rank operator rather than a per-hour value map.
+    """
+    delays = log.where(F.col("timestamp").isNotNull()).select(
+        hour_start("timestamp").alias("window_start"), seconds_between("ingested_at", "timestamp").alias("delay_s")
+    )
+    ranks = nearest_rank(delays, ["window_start"], "delay_s", {"p50_s": 0.5, "p99_s": 0.99})
+    stats = delays.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max("delay_s").alias("max_s"),
+        count_where(F.col("delay_s") > 3600).alias("late_1h"),
     )
+    return stats.join(ranks, "window_start").select("window_start", "rows", "p50_s", "p99_s", "max_s", "late_1h")
 
 
 def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
