@@ -9,8 +9,8 @@ microseconds are. Instead:
 1. equal values are counted per group, combined map-side;
 2. the (group, value, count) rows are range-partitioned by (group, value)
    and sorted, so a hot group is spread over many tasks in value order;
-3. each task computes running counts of its rows per group (pandas, one
-   vectorised pass per partition);
+3. running counts are taken per (range partition, group), so no window
+   ever holds more than one range partition's share of a group;
 4. a small table of per-(partition, group) totals gives each partition's
    offset within its group;
 5. the row whose cumulative count range covers ceil(q * n) is the answer.
@@ -23,11 +23,12 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from routelens.session import checkpoint_root
+
 
 def _target(n: F.Column, q: float) -> F.Column:
     frac = Fraction(q).limit_denominator(1_000_000)
@@ -52,30 +53,27 @@ def nearest_rank(
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    groups = df.groupBy(*keys).agg(F.count(value).alias("_n"))
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    # Counts per (group, value), nulls included so that all-null groups survive.
+    all_counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    groups = all_counts.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col("_c"))), F.lit(0)).cast("bigint").alias("_n")
+    )
+    counts = all_counts.where(F.col(value).isNotNull())
     ordered = (
         counts.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], F.col(value).asc())
         .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys], F.col(value).asc())
         .withColumn("_pid", F.spark_partition_id())
     )
-    out_schema = T.StructType(ordered.schema.fields + [T.StructField("_cum", T.LongType())])
-
-    def running(batches):
-        carry = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            key_frame = pdf[keys].astype(object).where(pdf[keys].notna(), None)
-            grp = pd.Series(list(map(tuple, key_frame.itertuples(index=False, name=None))), index=pdf.index)
-            local = pdf["_c"].groupby(grp, sort=False).cumsum()
-            base = grp.map(lambda g: carry.get(g, 0))
-            pdf["_cum"] = (local + base).astype("int64")
-            last = pdf.assign(_g=grp).groupby("_g", sort=False)["_cum"].last()
-            carry.update(last.to_dict())
-            yield pdf
-
-    ranked = ordered.mapInPandas(running, out_schema)
+    # Running counts within each (range partition, group). The window's
+    # partitions are pieces of one range partition, so a hot group is split
+    # across as many windows as range partitions it spans.
+    running = Window.partitionBy("_pid", *keys).orderBy(F.col(value).asc()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    # Offsets and placement must see one and the same range partitioning, so
+    # the ranked rows are materialised once in the checkpoint folder.
+    checkpoint_root(spark)
+    ranked = ordered.withColumn("_cum", F.sum("_c").over(running).cast("bigint")).checkpoint(eager=True)
     totals = ranked.groupBy("_pid", *keys).agg(F.max("_cum").alias("_tot"))
     w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(w), F.lit(0)).cast("bigint")).drop("_tot")
