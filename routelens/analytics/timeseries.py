@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routelens.functions.time import FIVE_MINUTES, ONE_DAY, ONE_HOUR, bucket_start, day_start, hour_start
+from routelens.functions.time import FIVE_MINUTES, ONE_DAY, ONE_HOUR, bucket_start, day_start
 from routelens.sources.tables import raw_access_log
 
 

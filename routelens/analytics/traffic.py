@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routelens.functions.hosts import normalized_host
-from routelens.functions.requests import count_where, is_client_error, is_server_error, status_class
+from routelens.functions.requests import count_where, is_client_error, is_server_error
 from routelens.functions.time import FIVE_MINUTES, ONE_DAY, ONE_HOUR, bucket_start, day_start, hour_start
 from routelens.operators.rollups import route_rollup, status_class_rollup, status_rollup
 from routelens.sources.tables import raw_access_log

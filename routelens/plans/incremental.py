@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from routelens.functions.time import FIVE_MINUTES, bucket_start, ts_lit, utc, utc_date
 from routelens.operators.rollups import ROUTE_METRICS_COLUMNS, route_rollup
-from routelens.streaming.upsert import _exists, merge_into_path
+from routelens.streaming.upsert import path_exists, merge_into_path
 
 KEYS = ["window_start", "http_route", "hostname"]
 _PROGRESS = T.StructType([T.StructField("cutoff", T.TimestampType()), T.StructField("written_at", T.TimestampType())])
@@ -43,7 +43,7 @@ class IncrementalRouteRollup:
         self.width = width
 
     def last_cutoff(self) -> datetime | None:
-        if not _exists(self.spark, self.progress_path):
+        if not path_exists(self.spark, self.progress_path):
             return None
         value = self.spark.read.parquet(self.progress_path).agg(F.max("cutoff")).first()[0]
         return utc(value) if value is not None else None

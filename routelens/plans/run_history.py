@@ -18,7 +18,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routelens.functions.time import ONE_HOUR, shift, ts_lit, utc
+from routelens.functions.time import ONE_HOUR, ts_lit, utc
 from routelens.operators.joins import small_side
 from routelens.operators.rollups import ROUTE_METRICS_COLUMNS, route_rollup
 from routelens.sources.tables import job_runs, raw_access_log

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from routelens.functions.time import FIVE_MINUTES, ts_lit, utc, utc_date
+from routelens.functions.time import FIVE_MINUTES, utc
 from routelens.operators.ranges import in_range, trailing_range
 from routelens.operators.rollups import ROUTE_METRICS_COLUMNS, route_rollup
 from routelens.plans.hourly_job import RunReport, run_hourly_rollup

@@ -21,7 +21,7 @@ from routelens.functions.time import utc_date
 PARTITION_COLUMN = "bucket_date"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -52,7 +52,7 @@ def merge_into_path(
     if not dates:
         return
     incoming = batch
-    if _exists(spark, path):
+    if path_exists(spark, path):
         stored = spark.read.parquet(path).where(F.col(PARTITION_COLUMN).isin(dates))
         untouched = stored.alias("s").join(
             batch.select(*keys).alias("b"), _null_safe_keys("s", "b", keys), "left_anti"
