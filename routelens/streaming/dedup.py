@@ -2,7 +2,8 @@
 
 Rows are grouped by request_id into a stateful operator that remembers, in
 the checkpointed state store, which ids have been passed on. The first
-micro-batch carrying an id passes its earliest-ingested copy; later copies
+micro-batch carrying an id passes its earliest-ingested copy (ties broken like the batch
+dedup); later copies
 are dropped. Rows without an id carry no identity and all pass. With a
 retention, an id's state expires that long after its last copy by the
 ingested_at watermark, bounding state for streams whose redeliveries stop
@@ -23,6 +24,16 @@ from routelens.sources.schema import RAW_LOG_SCHEMA
 
 _STATE = T.StructType([T.StructField("seen", T.BooleanType())])
 
+# Earliest arrival first; ties broken by the other columns in table order,
+# nulls first, as the batch dedup does.
+_ORDER = ["ingested_at"] + [f.name for f in RAW_LOG_SCHEMA.fields if f.name not in ("ingested_at", "request_id")]
+
+
+def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
+    if len(rows) == 1:
+        return rows
+    return rows.sort_values(_ORDER, na_position="first", kind="stable").head(1)
+
 
 def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
     parts = [b for b in batches if len(b)]
@@ -37,7 +48,7 @@ def _first_copies(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
         return
     rows = _rows(batches)
     state.update((True,))
-    yield rows.loc[[rows["ingested_at"].idxmin()]]
+    yield _earliest(rows)
 
 
 def _first_copies_with_expiry(retention_ms: int):
@@ -51,7 +62,7 @@ def _first_copies_with_expiry(retention_ms: int):
         if state.exists:
             return
         state.update((True,))
-        yield rows.loc[[rows["ingested_at"].idxmin()]]
+        yield _earliest(rows)
 
     return fn
 
