@@ -438,3 +438,56 @@ SELECT r.http_route, to_timestamp(h.b * 3600) AS window_start, coalesce(c.n, 0)
     coalesce(c.e, 0) AS errors_5xx
 FROM routes r CROSS JOIN h LEFT JOIN c ON c.http_route = r.http_route AND c.b = h.b
 """
+
+
+def availability(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Daily availability and latency-objective compliance per catalog route.
+
+    availability = 1 - 5xx / requests. slo_compliance is the share of
+    measured requests at or under the route's latency objective (null when
+    the route has no objective or no measured request).
+    """
+    slo = small_side(catalog.select("http_route", "latency_slo_ms"))
+    lat = F.col("response_time_ms")
+    daily = (
+        _timed(log)
+        .join(slo, "http_route")
+        .groupBy(day_start("timestamp").alias("day_start"), "http_route", "latency_slo_ms")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            count_where(is_server_error()).alias("errors_5xx"),
+            F.count(lat).alias("measured"),
+            count_where(lat <= F.col("latency_slo_ms")).alias("within_slo"),
+        )
+    )
+    compliance = F.when(F.col("latency_slo_ms").isNull() | (F.col("measured") == 0), F.lit(None)).otherwise(
+        F.col("within_slo") / F.col("measured")
+    )
+    return daily.select(
+        "day_start",
+        "http_route",
+        "requests",
+        "errors_5xx",
+        (1 - F.col("errors_5xx") / F.col("requests")).alias("availability"),
+        "measured",
+        "latency_slo_ms",
+        compliance.alias("slo_compliance"),
+    )
+
+
+def route_availability_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return availability(raw_access_log(spark, tables_dir), routes(spark, tables_dir))
+
+
+ROUTE_AVAILABILITY_DAILY_SQL = f"""
+SELECT to_timestamp({_D} * 86400) AS day_start, a.http_route, count(*) AS requests,
+    count(*) FILTER (WHERE a.status_code BETWEEN 500 AND 599) AS errors_5xx,
+    1 - (count(*) FILTER (WHERE a.status_code BETWEEN 500 AND 599)) / count(*) AS availability,
+    count(a.response_time_ms) AS measured, r.latency_slo_ms,
+    CASE WHEN r.latency_slo_ms IS NULL OR count(a.response_time_ms) = 0 THEN NULL
+         ELSE (count(*) FILTER (WHERE a.response_time_ms <= r.latency_slo_ms)) / count(a.response_time_ms) END
+        AS slo_compliance
+FROM access_log a JOIN routes r ON a.http_route = r.http_route
+WHERE a."timestamp" IS NOT NULL
+GROUP BY {_D}, a.http_route, r.latency_slo_ms
+"""

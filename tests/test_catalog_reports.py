@@ -15,6 +15,7 @@ CASES = [
     ("incident_labeled_buckets", catalog.incident_labeled_buckets, catalog.INCIDENT_LABELED_BUCKETS_SQL),
     ("route_activity_summary", catalog.route_activity_summary, catalog.ROUTE_ACTIVITY_SUMMARY_SQL),
     ("route_hour_grid_filled", catalog.route_hour_grid_filled, catalog.ROUTE_HOUR_GRID_FILLED_SQL),
+    ("route_availability_daily", catalog.route_availability_daily, catalog.ROUTE_AVAILABILITY_DAILY_SQL),
 ]
 
 
