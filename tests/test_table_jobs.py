@@ -41,3 +41,19 @@ def test_run_history(spark, sf001):
 def test_compact_and_backfill(spark, sf001):
     assert assert_matches(table_jobs.route_history_compact(spark, sf001), run_history.ROUTE_HISTORY_COMPACT_SQL, sf001) > 0
     assert assert_matches(table_jobs.backfill_plan(spark, sf001), run_history.BACKFILL_PLAN_SQL, sf001) > 0
+
+
+def test_replace_refuses_partial_partitions(spark, sf001):
+    from datetime import datetime, timezone
+
+    import pytest
+
+    from routelens.analytics.traffic import route_metrics
+    from routelens.plans.sinks import BY_DAY, BY_HOUR, replace_range
+
+    utc = timezone.utc
+    rows = route_metrics(spark, sf001)
+    with pytest.raises(ValueError):
+        replace_range(rows, "nowhere.t", datetime(2026, 2, 9, 6, tzinfo=utc), datetime(2026, 2, 10, tzinfo=utc), partitioning=BY_DAY)
+    with pytest.raises(ValueError):
+        replace_range(rows, "nowhere.t", datetime(2026, 2, 9, 6, 30, tzinfo=utc), datetime(2026, 2, 9, 7, tzinfo=utc), partitioning=BY_HOUR)
