@@ -39,3 +39,27 @@ def fresh_location(spark: SparkSession, label: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A new identifier, safe to use as a namespace or table name."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings for a run reading about input_bytes on `cores` cores.
+
+    Shuffle partitions are sized so each holds about target_partition_bytes
+    of input (never fewer than two per core); adaptive execution then merges
+    small partitions and splits skewed ones. Streaming state goes to RocksDB
+    so large keyed state spills to local disk instead of the JVM heap.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.parquet.compression.codec": "zstd",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

@@ -44,3 +44,11 @@ def test_typed_log_keeps_null_times(spark, sf001):
 
     df = access_log_typed(spark, sf001)
     assert df.where(F.col("timestamp").isNull()).count() > 0
+
+
+def test_scale_settings_size_partitions():
+    from routelens.session import scale_settings
+
+    s = scale_settings(100 << 40, 8000)
+    assert int(s["spark.sql.shuffle.partitions"]) == 409600
+    assert scale_settings(1 << 20, 8)["spark.sql.shuffle.partitions"] == "16"
