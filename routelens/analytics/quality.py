@@ -95,20 +95,21 @@ def dedup(log: DataFrame) -> DataFrame:
     ingested_at (ties: smallest by the other columns in table order, nulls
     first); rows without an id are kept, exact repeats once.
 
-    The winner is chosen by a min over a struct ordered (ingested_at, other
-    columns), an aggregate that Spark combines map-side, so a request id
-    delivered many times never gathers its copies in one place.
+    One aggregation does both: rows are grouped by their request_id, or, when
+    it is null, by the whole row; each group keeps the min over a struct
+    ordered (ingested_at, other columns). Spark combines that min map-side, so
+    a request id delivered many times never gathers its copies in one place,
+    and the log is scanned once.
     """
     others = [c for c in RAW_LOG_COLUMNS if c not in ("request_id", "ingested_at")]
     order = ["ingested_at", *others]
-    with_id = (
-        log.where(F.col("request_id").isNotNull())
-        .groupBy("request_id")
+    no_id = F.col("request_id").isNull()
+    row_keys = [F.when(no_id, F.col(c)).alias(f"_k_{c}") for c in order]
+    return (
+        log.groupBy("request_id", *row_keys)
         .agg(F.min(F.struct(*order)).alias("w"))
         .select(*[F.col(f"w.{c}").alias(c) for c in others], "request_id", F.col("w.ingested_at").alias("ingested_at"))
     )
-    without_id = log.where(F.col("request_id").isNull()).select(*RAW_LOG_COLUMNS).distinct()
-    return with_id.select(*RAW_LOG_COLUMNS).unionByName(without_id)
 
 
 def access_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
