@@ -230,7 +230,7 @@ LATENCY_HISTOGRAM_SQL = f"""
 WITH e(lo, hi) AS (VALUES {_EDGE_ROWS}),
 t AS (SELECT floor(epoch_us("timestamp") / 86400000000)::BIGINT AS d, http_route, response_time_ms AS v
       {_BASE} AND response_time_ms IS NOT NULL)
-SELECT to_timestamp(d * 86400) AS day_start, http_route, lo AS lower_ms, CAST(hi AS DOUBLE) AS upper_ms,
+SELECT to_timestamp(d * 86400) AS day_start, http_route, CAST(lo AS DOUBLE) AS lower_ms, CAST(hi AS DOUBLE) AS upper_ms,
     count(*) AS requests
 FROM t LEFT JOIN e ON t.v >= e.lo AND (e.hi IS NULL OR t.v < e.hi)
 GROUP BY d, http_route, lo, hi
