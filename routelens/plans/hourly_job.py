@@ -6,8 +6,11 @@ One run:
 2. reads the range [start, end) through the typed 11-column schema, keeping
    only the seven columns the rollups use, so the scan prunes the rest and
    the range filter is pushed into it;
-3. stores that slice once (persisted) and counts it; an empty range ends the
-   run without creating or appending anything;
+3. materialises that slice once - by default as a reliable checkpoint in the
+   cluster's checkpoint folder, so a lost executor cannot make the written
+   tables disagree with the counted input even if late rows land meanwhile -
+   and counts it; an empty range ends the run without creating or appending
+   anything;
 4. computes the route and status rollups with one processed_at stamp;
 5. writes each table - create on first write, append afterwards, or replace
    the run's range in replace mode - counting the rows written while writing.
@@ -36,6 +39,7 @@ from routelens.plans.sinks import (
     replace_range,
     write_table,
 )
+from routelens.session import checkpoint_root
 from routelens.sources.schema import typed_access_log
 
 ROLLUP_INPUT_COLUMNS = [
@@ -82,6 +86,7 @@ def run_hourly_rollup(
     mode: str = "append",
     partitioning: Partitioning | None = None,
     route_only: bool = False,
+    materialize: str = "checkpoint",
 ) -> RunReport:
     """Run the rollup job for [range_start, range_end) and report its counts.
 
@@ -89,6 +94,8 @@ def run_hourly_rollup(
     a JDBC relation, ...); a missing column fails the run. run_time is the
     processed_at stamp of both tables (the current time when None). mode is
     'append' or 'replace'; replace swaps out the tables' rows for the range.
+    materialize is 'checkpoint' (durable, default) or 'persist' (cached,
+    recomputed from the source if an executor is lost).
     """
     if mode not in ("append", "replace"):
         raise ValueError(f"unknown write mode {mode!r}")
@@ -98,7 +105,13 @@ def run_hourly_rollup(
     start, end = utc(range_start), utc(range_end)
     stamp = utc(run_time) if run_time is not None else datetime.now(tz=start.tzinfo).replace(microsecond=0)
     sliced = in_range(typed_access_log(source), start, end).select(*ROLLUP_INPUT_COLUMNS)
-    sliced = sliced.persist(StorageLevel.MEMORY_AND_DISK)
+    if materialize == "checkpoint":
+        checkpoint_root(spark)
+        sliced = sliced.checkpoint(eager=True)
+    elif materialize == "persist":
+        sliced = sliced.persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        raise ValueError(f"unknown materialize mode {materialize!r}")
     try:
         input_rows = sliced.count()
         if input_rows == 0:
@@ -116,4 +129,5 @@ def run_hourly_rollup(
             status_rows = _write_counted(status_rollup(sliced, processed_at=stamp), sink(status_table))
         return RunReport(start, end, input_rows, route_rows, status_rows, True)
     finally:
-        sliced.unpersist()
+        if materialize == "persist":
+            sliced.unpersist()
