@@ -4,3 +4,30 @@ Sources are ordinary streaming DataFrames (a file, Kafka or table stream);
 the jobs declare the aggregation or state and write with checkpointed,
 idempotent sinks so a stop and restart neither loses nor repeats rows.
 """
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start stateful queries inside this block to give them n state partitions.
+
+    A streaming query fixes its number of state partitions when it first
+    starts (later restarts read it from the checkpoint); size it to the state
+    and the cores, not to a batch job's shuffle setting. None leaves the
+    session setting as it is.
+    """
+    if n is None:
+        yield
+        return
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
