@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routelens.functions.hosts import normalized_host
@@ -491,3 +491,69 @@ FROM access_log a JOIN routes r ON a.http_route = r.http_route
 WHERE a."timestamp" IS NOT NULL
 GROUP BY {_D}, a.http_route, r.latency_slo_ms
 """
+
+
+# Share of requests allowed to exceed the latency objective, and the
+# multi-window burn-rate thresholds that page (1 hour and 6 hours).
+SLO_BUDGET = 0.01
+PAGE_BURN_1H = 14.4
+PAGE_BURN_6H = 6.0
+
+
+def slo_burn(log: DataFrame, catalog: DataFrame, budget: float = SLO_BUDGET) -> DataFrame:
+    """Hourly latency-objective burn rates per route over 1-hour and 6-hour windows.
+
+    burn = (share of measured requests slower than the objective) / budget;
+    a route-hour pages when both the 1-hour and the 6-hour burn reach their
+    thresholds. Rows are counted per (route, hour) first; the 6-hour window
+    runs over those hourly rows.
+    """
+    slo = small_side(catalog.where(F.col("latency_slo_ms").isNotNull()).select("http_route", "latency_slo_ms"))
+    lat = F.col("response_time_ms")
+    hourly = (
+        _timed(log)
+        .join(slo, "http_route")
+        .groupBy(hour_start("timestamp").alias("window_start"), "http_route", "latency_slo_ms")
+        .agg(F.count(lat).alias("measured_1h"), count_where(lat > F.col("latency_slo_ms")).alias("slow_1h"))
+    )
+    w = Window.partitionBy("http_route").orderBy(F.unix_seconds("window_start")).rangeBetween(-5 * 3600, 0)
+
+    def burn(slow, measured):
+        return F.when(measured == 0, F.lit(None)).otherwise(slow / measured / F.lit(budget))
+
+    out = hourly.select(
+        "window_start",
+        "http_route",
+        "latency_slo_ms",
+        "measured_1h",
+        "slow_1h",
+        burn(F.col("slow_1h"), F.col("measured_1h")).alias("burn_1h"),
+        F.sum("measured_1h").over(w).cast("bigint").alias("measured_6h"),
+        F.sum("slow_1h").over(w).cast("bigint").alias("slow_6h"),
+    ).withColumn("burn_6h", burn(F.col("slow_6h"), F.col("measured_6h")))
+    page = F.coalesce((F.col("burn_1h") >= PAGE_BURN_1H) & (F.col("burn_6h") >= PAGE_BURN_6H), F.lit(False))
+    return out.withColumn("page", page)
+
+
+def route_latency_slo_burn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return slo_burn(raw_access_log(spark, tables_dir), routes(spark, tables_dir))
+
+
+ROUTE_LATENCY_SLO_BURN_SQL = f"""
+WITH h AS (
+  SELECT {_H} AS b, a.http_route, r.latency_slo_ms, count(a.response_time_ms) AS measured_1h,
+      count(*) FILTER (WHERE a.response_time_ms > r.latency_slo_ms) AS slow_1h
+  FROM access_log a JOIN routes r ON a.http_route = r.http_route
+  WHERE a."timestamp" IS NOT NULL AND r.latency_slo_ms IS NOT NULL
+  GROUP BY ALL),
+w AS (
+  SELECT *, CAST(sum(measured_1h) OVER s AS BIGINT) AS measured_6h, CAST(sum(slow_1h) OVER s AS BIGINT) AS slow_6h
+  FROM h WINDOW s AS (PARTITION BY http_route ORDER BY b RANGE BETWEEN 5 PRECEDING AND CURRENT ROW)),
+x AS (
+  SELECT *, CASE WHEN measured_1h = 0 THEN NULL ELSE slow_1h / measured_1h / 0.01 END AS burn_1h,
+      CASE WHEN measured_6h = 0 THEN NULL ELSE slow_6h / measured_6h / 0.01 END AS burn_6h
+  FROM w)
+SELECT to_timestamp(b * 3600) AS window_start, http_route, latency_slo_ms, measured_1h, slow_1h, burn_1h,
+    measured_6h, slow_6h, burn_6h, coalesce(burn_1h >= 14.4 AND burn_6h >= 6.0, false) AS page
+FROM x
+"""

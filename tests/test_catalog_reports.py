@@ -16,6 +16,7 @@ CASES = [
     ("route_activity_summary", catalog.route_activity_summary, catalog.ROUTE_ACTIVITY_SUMMARY_SQL),
     ("route_hour_grid_filled", catalog.route_hour_grid_filled, catalog.ROUTE_HOUR_GRID_FILLED_SQL),
     ("route_availability_daily", catalog.route_availability_daily, catalog.ROUTE_AVAILABILITY_DAILY_SQL),
+    ("route_latency_slo_burn", catalog.route_latency_slo_burn, catalog.ROUTE_LATENCY_SLO_BURN_SQL),
 ]
 
 
