@@ -52,3 +52,28 @@ def test_scale_settings_size_partitions():
     s = scale_settings(100 << 40, 8000)
     assert int(s["spark.sql.shuffle.partitions"]) == 409600
     assert scale_settings(1 << 20, 8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_read_jdbc_range_wiring(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameReader
+
+    from routelens.sources.jdbc import read_jdbc_range
+
+    seen = {}
+
+    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None,
+                  predicates=None, properties=None):
+        seen.update(url=url, table=table, predicates=predicates, properties=properties)
+        # Stand-in relation with the source's own (untyped) column types.
+        return spark.createDataFrame(
+            [("2026-02-09 01:00:00", "r", "h", "GET", "/", 200, "1.5", 10, 20, "ua", "1.2.3.4")],
+            ACCESS_LOG_COLUMNS,
+        )
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    src = JdbcSource("jdbc:example://db/logs", "access_log", user="reader", password="pw")
+    df = read_jdbc_range(spark, src, datetime(2026, 2, 9, tzinfo=UTC), datetime(2026, 2, 10, tzinfo=UTC), partitions=6)
+    assert seen["url"] == "jdbc:example://db/logs" and seen["table"] == "access_log"
+    assert seen["properties"]["user"] == "reader" and seen["properties"]["password"] == "pw"
+    assert len(seen["predicates"]) == 6 and all('"timestamp" >=' in p and '"timestamp" <' in p for p in seen["predicates"])
+    assert df.columns == ACCESS_LOG_COLUMNS and dict(df.dtypes)["response_time_ms"] == "double"
