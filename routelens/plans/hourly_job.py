@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from routelens.functions.time import utc
-from routelens.operators.ranges import in_range
+from routelens.operators.ranges import aligned_range, in_range
 from routelens.operators.rollups import route_rollup, status_rollup
 from routelens.plans.sinks import (
     PARQUET_ZSTD,
@@ -131,3 +131,20 @@ def run_hourly_rollup(
     finally:
         if materialize == "persist":
             sliced.unpersist()
+
+
+def run_latest_hour(
+    spark: SparkSession,
+    source: DataFrame,
+    now: datetime,
+    route_table: str,
+    status_table: str,
+    **options,
+) -> RunReport:
+    """Scheduled run: the last whole UTC hour ending at or before `now`.
+
+    Aligning the range to hour edges keeps consecutive runs from splitting a
+    5-minute bucket between them or overlapping; `now` also stamps both tables.
+    """
+    start, end = aligned_range(now)
+    return run_hourly_rollup(spark, source, start, end, utc(now), route_table, status_table, **options)

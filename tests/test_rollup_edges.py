@@ -140,3 +140,14 @@ def test_create_then_append_asks_catalog(spark, edge_log):
     assert write_table(rows, f"{ns}.route") == "created"
     assert write_table(rows, f"{ns}.route") == "appended"
     assert spark.table(f"{ns}.route").count() == 10
+
+
+def test_scheduled_run_aligns_to_the_hour(spark, edge_log):
+    from routelens.plans.hourly_job import run_latest_hour
+
+    ns = fresh_name("edge")
+    report = run_latest_hour(
+        spark, edge_log, t(11, 7, 31), f"{ns}.route", f"{ns}.status", namespace_location=fresh_location(spark, "edge")
+    )
+    assert (report.range_start, report.range_end) == RANGE
+    assert report.input_rows == 8
