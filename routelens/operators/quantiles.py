@@ -36,6 +36,16 @@ def _target(n: F.Column, q: float) -> F.Column:
     return F.floor((n * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("bigint")
 
 
+# Inputs estimated below this size are ranked with Spark's percentile_disc:
+# even if one group held all of it, its value map fits one task.
+IN_TASK_LIMIT_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of df (from file sizes; runs no job)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def nearest_rank(
     df: DataFrame,
     keys: list[str],
@@ -43,13 +53,43 @@ def nearest_rank(
     quantiles: dict[str, float],
     partitions: int | None = None,
     count_name: str | None = None,
+    strategy: str = "auto",
 ) -> DataFrame:
     """Per group of `keys`: the nearest-rank quantiles of `value`.
 
     Returns keys, one column per entry of `quantiles` (null when the group has
     no non-null value) and, when count_name is given, the non-null count.
     Groups whose values are all null still appear (with a zero count).
+
+    strategy 'distributed' always uses the range-partitioned ranking;
+    'in_task' uses percentile_disc (a value map per group); 'auto' picks
+    in_task only when the input's estimated size is under IN_TASK_LIMIT_BYTES.
     """
+    if strategy not in ("auto", "distributed", "in_task"):
+        raise ValueError(f"unknown strategy {strategy!r}")
+    if strategy == "in_task" or (strategy == "auto" and estimated_bytes(df) < IN_TASK_LIMIT_BYTES):
+        return _nearest_rank_in_task(df, keys, value, quantiles, count_name)
+    return _nearest_rank_distributed(df, keys, value, quantiles, partitions, count_name)
+
+
+def _nearest_rank_in_task(
+    df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float], count_name: str | None
+) -> DataFrame:
+    aggs = [F.count(value).alias(count_name or "_n")]
+    for name, q in quantiles.items():
+        aggs.append(F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY `{value}`)").alias(name))
+    out = df.groupBy(*keys).agg(*aggs)
+    return out if count_name else out.drop("_n")
+
+
+def _nearest_rank_distributed(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    quantiles: dict[str, float],
+    partitions: int | None,
+    count_name: str | None,
+) -> DataFrame:
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Counts per (group, value), nulls included so that all-null groups survive.

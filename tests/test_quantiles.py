@@ -11,7 +11,11 @@ def brute(values, q):
     return vals[math.ceil(q * len(vals)) - 1]
 
 
-def test_nearest_rank_matches_sorting(spark):
+import pytest
+
+
+@pytest.mark.parametrize("strategy", ["distributed", "in_task", "auto"])
+def test_nearest_rank_matches_sorting(spark, strategy):
     rng = random.Random(5)
     rows = []
     # A hot group with mostly distinct values, small groups, ties, nulls and a null key.
@@ -22,7 +26,7 @@ def test_nearest_rank_matches_sorting(spark):
     rows += [("ties", 5.0)] * 50 + [("ties", 1.0)] * 3
     df = spark.createDataFrame(rows, "k string, v double")
     qs = {"p50": 0.5, "p95": 0.95, "p99": 0.99, "p07": 0.07}
-    got = {r.k: r for r in nearest_rank(df, ["k"], "v", qs, partitions=7, count_name="n").collect()}
+    got = {r.k: r for r in nearest_rank(df, ["k"], "v", qs, partitions=7, count_name="n", strategy=strategy).collect()}
     by_key = {}
     for k, v in rows:
         by_key.setdefault(k, []).append(v)
