@@ -232,9 +232,12 @@ def rewrite_table(
 
     The new contents are written in full to a new location first; the table
     then points at it in one catalog operation, so readers see the old or the
-    new table, never a mix. df_builder receives the current table DataFrame.
+    new table, never a mix (a partitioned table then re-registers its
+    partitions). df_builder receives the current table DataFrame.
     """
     validate_identifier(table)
+    if "'" in new_location:
+        raise ValueError(f"unsupported character in location {new_location!r}")
     current = spark.table(table)
     new_df = df_builder(current)
     if not fmt.is_file_table:
@@ -247,8 +250,6 @@ def rewrite_table(
     if partition_cols:
         w = w.partitionBy(*partition_cols)
     w.mode("errorifexists").save(new_location)
-    if "'" in new_location:
-        raise ValueError(f"unsupported character in location {new_location!r}")
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
     if partition_cols:
         spark.sql(f"MSCK REPAIR TABLE {table}")
