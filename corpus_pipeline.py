@@ -39,9 +39,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that start earlier; others keep their layout."""
-    cut = repeats.remove_repeats(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("row.text"))
-    return _with_text(cut.select("row.*", text.alias("remaining_text")), F.col("remaining_text")).select(*docs.columns)
+    cut = "cut"
+    while cut in docs.columns:
+        cut += "_"
+    done = repeats.remove_repeats(docs, cut)
+    text = F.when(done[cut]["n_removed"] > 0, done[cut]["kept_text"]).otherwise(done["text"])
+    return _with_text(done, text).select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

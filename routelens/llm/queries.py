@@ -113,7 +113,8 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without the passages that start earlier."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     cut = repeats.remove_repeats(documents)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("kept_text", F.lit("")), 256).alias("kept_sha256"))
+    digest = F.sha2(F.coalesce("cut.kept_text", F.lit("")), 256)
+    return cut.select("doc_id", "cut.n_words", "cut.n_removed", digest.alias("kept_sha256"))
 
 
 def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -228,12 +228,10 @@ def _cut(texts: pa.Array, stretches: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(n_words), pa.array(n_removed)], ["kept_text", "n_words", "n_removed"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """The rows with `kept_text` (the remaining words joined by one space), n_words
-    and n_removed; these replace columns of the same names."""
+def remove_repeats(docs: DataFrame, into: str = "cut") -> DataFrame:
+    """The rows with a struct column `into`: kept_text (the remaining words joined by
+    one space), n_words and n_removed. It replaces a column of the same name."""
     stretches = repeated_stretches(docs).select(F.col("doc_id").alias("stretches_of"), F.col("at").alias("stretches_at"))
     joined = docs.join(stretches, docs["doc_id"] == stretches["stretches_of"], "left")
-    added = ("kept_text", "n_words", "n_removed")
     cut = F.arrow_udf(_cut, "kept_text string, n_words long, n_removed long")(docs["text"], stretches["stretches_at"])
-    done = joined.select(*(docs[c] for c in docs.columns if c not in added), F.struct(cut.alias("cut")).alias("stretches_cut"))
-    return done.select(*(done[c] for c in done.columns[:-1]), "stretches_cut.cut.*")
+    return joined.select(*(docs[c] for c in docs.columns if c != into), cut.alias(into))
