@@ -34,7 +34,7 @@ from routelens.llm.words import Words, mix, row_slices, runs_of, split_words
 WINDOW = 20
 
 #: Rounds after which symbols file windows, the highest first.
-LEVELS = (6, 4, 2, 0)
+LEVELS = (5, 3, 1, 0)
 
 #: A stretch's first window and length in one number.
 _LENGTH_BITS = 20
@@ -169,7 +169,7 @@ def _single_windows(docs: DataFrame) -> DataFrame:
                 words = split_words(part.column(1))
                 starts, content = runs_of(words, WINDOW)
                 listed = part.column(2)
-                owner = np.repeat(np.arange(len(part)), np.asarray(pc.list_value_length(listed)))
+                owner = np.repeat(np.arange(len(part)), np.asarray(pc.fill_null(pc.list_value_length(listed), 0)))
                 keys, at = (np.asarray(listed.flatten().field(i)) for i in (0, 1))
                 n = at & ((1 << _LENGTH_BITS) - 1)
                 within = np.repeat((at >> _LENGTH_BITS) - np.cumsum(n) + n, n) + np.arange(n.sum())
@@ -194,7 +194,9 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     compared = compared.withColumn("repeats", (F.col("content") == 0) | _repeats_earlier())
     marked = written(compared.where("repeats or differ").select("key", "doc_id", "at", "repeats"), "stretches")
     unclear = marked.where("not repeats").groupBy("doc_id").agg(F.collect_list(F.struct("key", "at")).alias("listed"))
-    windows = _single_windows(docs.join(unclear, "doc_id").select("doc_id", "text", "listed"))
+    # A left join, as `remove_repeats` has: so Spark shuffles the texts once for both.
+    joined = docs.join(unclear.withColumnRenamed("doc_id", "listed_of"), F.col("doc_id") == F.col("listed_of"), "left")
+    windows = _single_windows(joined.select("doc_id", "text", "listed"))
     single = windows.withColumn("repeats", _repeats_earlier()).where("repeats").select("doc_id", "at")
     found = marked.where("repeats").select("doc_id", "at").unionByName(single)
     return found.groupBy("doc_id").agg(F.collect_set("at").alias("at"))
