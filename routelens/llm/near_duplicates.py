@@ -8,9 +8,11 @@ so none stays empty. Documents that share a band of the sketch are candidates; f
 sets then confirm or refute each link.
 
 Documents with equal sets are one class, represented by its smallest id. In a
-bucket, each class meets the bucket's first; classes that this leaves in different
-groups meet each other afterwards. So a bucket of many copies costs one comparison
-each, and no link is lost to its size.
+bucket, each class meets the bucket's centre: the class that shares most bands with
+others, as an original does with its edited copies. Where this leaves a bucket in
+several groups, its classes are sorted by further places of their sketches, which
+brings the most similar ones together, and those of different groups meet their next
+neighbours. So comparisons grow with a bucket's size, never with its square.
 
 With fewer words than a shingle has, the whole text is one shingle. Documents
 without words, or without id, are alone. Rows that repeat an id are one document,
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routelens.llm.tables import written
@@ -33,6 +35,9 @@ from routelens.llm.words import mix, row_slices, runs_of, split_words
 #: a chance of 5e-8.
 PLACES, BAND = 128, 4
 
+#: Neighbours that a class meets in each bucket that is still in several groups.
+NEIGHBOURS = 12
+
 _EMPTY = np.iinfo(np.uint64).max
 
 
@@ -87,13 +92,19 @@ def _sketched(docs: DataFrame, n: int) -> DataFrame:
                 bands = np.repeat(np.arange(PLACES // BAND, dtype=np.uint64)[None], len(places), 0)
                 for i in range(BAND):
                     bands = mix(bands * np.uint64(31) + places[:, i::BAND])
+                # Beside each band, a byte of each of the eight places after it.
+                after = np.zeros_like(bands)
+                for i in range(8):
+                    after = (after << np.uint64(8)) | (np.roll(places, -BAND - i, 1)[:, ::BAND] & np.uint64(255))
                 offsets = np.arange(len(places) + 1, dtype=np.int32) * (PLACES // BAND)
                 columns = [batch.column(0).slice(start, end - start), pa.array(np.diff(first))]
                 columns += [pa.array(s.view(np.int64)) for s in sums]
-                columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel().view(np.int64))))
+                both = [pa.array(x.ravel().view(np.int64)) for x in (bands, after)]
+                columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(both, ["band", "after"])))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+    bands = "bands array<struct<band:long,after:long>>"
+    return docs.mapInArrow(run, f"doc_id long, n_shingles long, set_a long, set_b long, {bands}")
 
 
 def linked(n: int, percent: int) -> Column:
@@ -151,27 +162,30 @@ def groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     sets = ["set_a", "set_b", "n_shingles"]
     filled = sketches.where("doc_id is not null and n_shingles > 0")
     classes = written(filled.groupBy(*sets).agg(F.min(F.struct("doc_id", "bands")).alias("first")), "classes")
-    buckets = classes.select(F.explode("first.bands").alias("band"), F.col("first.doc_id").alias("id"), "n_shingles")
-    shared = buckets.groupBy("band").agg(F.min(F.struct("id", "n_shingles")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    buckets = written(buckets.join(shared.select("band", "first"), "band"), "buckets")
-
-    def close(a: str, b: str) -> Column:
-        return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
-
-    pairs = buckets.where("id != first.id").where(close("n_shingles", "first.n_shingles"))
-    pairs = pairs.select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
-    links = written(_confirmed(pairs, known, shingle, percent), "links")
+    buckets = classes.select(F.explode("first.bands").alias("place"), F.col("first.doc_id").alias("id"), "n_shingles")
+    buckets = buckets.select("place.*", "id", "n_shingles")
+    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = written(buckets.join(shared, "band"), "buckets")
+    central = buckets.groupBy("id").agg(F.sum("n").alias("met"))
+    centre = buckets.join(central, "id").groupBy("band").agg(F.max(F.struct("met", F.col("id").alias("a"), F.col("n_shingles").alias("size_a"))).alias("top"))
+
+    def distinct_pairs(pairs: DataFrame) -> DataFrame:
+        sized = pairs.where(f"a != b and 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+        return sized.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    pairs = buckets.join(centre, "band").select("top.*", F.col("id").alias("b"), F.col("n_shingles").alias("size_b"))
+    links = written(_confirmed(distinct_pairs(pairs), known, shingle, percent), "links")
     roots = connected(links)
 
-    # Classes of one bucket that are still in different groups, met in two bands at
-    # least: a pair of similarity 0.8 shares fewer with a chance of 1e-6.
-    placed = buckets.join(roots, F.col("id") == F.col("node"), "left").select("band", "id", "n_shingles", F.coalesce("root", "id").alias("root"))
-    apart = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
-    placed = written(placed.join(apart, "band"), "apart")
-    others = placed.select("band", *(F.col(c).alias(f"other_{c}") for c in ("id", "n_shingles", "root")))
-    rest = placed.join(others, "band").where("id < other_id and root != other_root").where(close("n_shingles", "other_n_shingles"))
-    rest = rest.groupBy(F.col("id").alias("a"), F.col("other_id").alias("b")).count().where("count > 1").select("a", "b")
-    more = written(_confirmed(rest.join(pairs, ["a", "b"], "left_anti"), known, shingle, percent), "links")
+    placed = buckets.join(roots, F.col("id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "id"))
+    apart = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    row = F.struct("id", "n_shingles", "root")
+    order = Window.partitionBy("band").orderBy("after", "id")
+    following = F.array(*(F.lead(row, i).over(order) for i in range(1, NEIGHBOURS + 1)))
+    beside = placed.join(apart.select("band"), "band").select(row.alias("own"), following.alias("following"))
+    beside = beside.select("own", F.explode(F.filter("following", lambda x: x.root != F.col("own.root"))).alias("other"))
+    pairs = beside.selectExpr("own.id a", "own.n_shingles size_a", "other.id b", "other.n_shingles size_b")
+    more = written(_confirmed(distinct_pairs(pairs), known, shingle, percent), "links")
     if not more.isEmpty():
         roots = connected(links.unionByName(more))
 
