@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from routelens.functions.hosts import normalized_host
 from routelens.functions.requests import count_where, is_server_error
 from routelens.functions.time import FIVE_MINUTES, bucket_start, day_start, hour_start, shift, ts_lit
-from routelens.operators.joins import small_side
 from routelens.sources.tables import incidents, raw_access_log, routes
 
 # The log span the catalog reports cover: 14 UTC days.
@@ -24,9 +23,7 @@ def _timed(log: DataFrame) -> DataFrame:
 
 def slo_breaches(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Hourly share of measured requests slower than the route's objective."""
-    slo = small_side(
-        catalog.where(F.col("latency_slo_ms").isNotNull()).select("http_route", "latency_slo_ms")
-    )
+    slo = catalog.where(F.col("latency_slo_ms").isNotNull()).select("http_route", "latency_slo_ms")
     joined = _timed(log).join(slo, "http_route")
     lat = F.col("response_time_ms")
     return (
@@ -52,7 +49,7 @@ def slo_breach_by_route_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_traffic(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Daily requests, 5xx and bytes per owning team ('unassigned' for routes
     without an owner, 'uncatalogued' for null or unknown routes)."""
-    owners = small_side(catalog.select("http_route", "owner_team", F.lit(True).alias("known")))
+    owners = catalog.select("http_route", "owner_team", F.lit(True).alias("known"))
     joined = _timed(log).join(owners, "http_route", "left")
     team = (
         F.when(F.col("known").isNull(), F.lit("uncatalogued"))
@@ -72,7 +69,7 @@ def team_traffic_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def namespace_rollup(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Hourly requests, mean latency and bytes per route namespace."""
-    ns = small_side(catalog.select("http_route", "namespace"))
+    ns = catalog.select("http_route", "namespace")
     return (
         _timed(log)
         .join(ns, "http_route", "left")
@@ -91,7 +88,7 @@ def namespace_rollup_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unknown_routes(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Daily traffic on null routes and routes absent from the catalog."""
-    known = small_side(catalog.select("http_route"))
+    known = catalog.select("http_route")
     return (
         _timed(log)
         .join(known, "http_route", "left_anti")
@@ -135,7 +132,7 @@ def idle_catalog_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def host_mismatches(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Requests whose normalized host is not attached to their catalog route."""
-    hosts = small_side(catalog.select("http_route", "hostnames"))
+    hosts = catalog.select("http_route", "hostnames")
     host = normalized_host("hostname")
     return (
         _timed(log)
@@ -153,7 +150,7 @@ def host_route_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def after_deletion(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Traffic logged under routes at or after their catalog deletion time."""
-    deleted = small_side(catalog.where(F.col("deleted_at").isNotNull()).select("http_route", "deleted_at"))
+    deleted = catalog.where(F.col("deleted_at").isNotNull()).select("http_route", "deleted_at")
     return (
         _timed(log)
         .join(deleted, "http_route")
@@ -191,7 +188,7 @@ def impact(log: DataFrame, incident_list: DataFrame, open_end: datetime = SPAN_E
     joined = (
         _timed(log)
         .select("http_route", "timestamp", "status_code", "response_time_ms")
-        .join(small_side(inc), "http_route")
+        .join(inc, "http_route")
         .where((F.col("timestamp") >= F.col("before_at")) & (F.col("timestamp") < F.col("end_at")))
     )
     during = F.col("timestamp") >= F.col("opened_at")
@@ -237,7 +234,7 @@ def labeled_buckets(log: DataFrame, incident_list: DataFrame, width: int = FIVE_
             F.max("response_time_ms").alias("max_response_time_ms"),
         )
     )
-    inc = small_side(incident_list.select("http_route", "opened_at", "resolved_at"))
+    inc = incident_list.select("http_route", "opened_at", "resolved_at")
     b, i = buckets.alias("b"), inc.alias("i")
     overlapping = b.join(
         i,
@@ -265,7 +262,7 @@ def activity_summary(log: DataFrame, catalog: DataFrame, incident_list: DataFram
     """One line per catalog route: lifetime, traffic span and incident count."""
     traffic = (
         _timed(log)
-        .join(small_side(catalog.select("http_route")), "http_route", "left_semi")
+        .join(catalog.select("http_route"), "http_route", "left_semi")
         .groupBy("http_route")
         .agg(
             F.count(F.lit(1)).alias("requests"),
@@ -306,7 +303,7 @@ def hour_grid(log: DataFrame, catalog: DataFrame, start: datetime = SPAN_START,
     counts = (
         _timed(log)
         .where((F.col("timestamp") >= ts_lit(start)) & (F.col("timestamp") < ts_lit(end)))
-        .join(small_side(catalog.select("http_route")), "http_route", "left_semi")
+        .join(catalog.select("http_route"), "http_route", "left_semi")
         .groupBy("http_route", hour_start("timestamp").alias("window_start"))
         .agg(F.count(F.lit(1)).alias("requests"), count_where(is_server_error()).alias("errors_5xx"))
     )
@@ -447,7 +444,7 @@ def availability(log: DataFrame, catalog: DataFrame) -> DataFrame:
     measured requests at or under the route's latency objective (null when
     the route has no objective or no measured request).
     """
-    slo = small_side(catalog.select("http_route", "latency_slo_ms"))
+    slo = catalog.select("http_route", "latency_slo_ms")
     lat = F.col("response_time_ms")
     daily = (
         _timed(log)
@@ -508,7 +505,7 @@ def slo_burn(log: DataFrame, catalog: DataFrame, budget: float = SLO_BUDGET) ->
     thresholds. Rows are counted per (route, hour) first; the 6-hour window
     runs over those hourly rows.
     """
-    slo = small_side(catalog.where(F.col("latency_slo_ms").isNotNull()).select("http_route", "latency_slo_ms"))
+    slo = catalog.where(F.col("latency_slo_ms").isNotNull()).select("http_route", "latency_slo_ms")
     lat = F.col("response_time_ms")
     hourly = (
         _timed(log)

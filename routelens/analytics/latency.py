@@ -16,12 +16,6 @@ from routelens.sources.tables import raw_access_log
 LATENCY_EDGES_MS = [0, 1, 2, 5, 10, 20, 50, 100, 200, 500, 1000, 2000, 5000, 10000, 30000]
 
 
-def _nearest_rank(col: str, q: float):
-    # percentile_disc is the nearest-rank percentile: the value at position
-    # ceil(q * n) of the sorted non-null values.
-    return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY {col})")
-
-
 def percentiles_exact(log: DataFrame) -> DataFrame:
     """Nearest-rank p50/p95/p99 latency per (UTC hour, route).
 

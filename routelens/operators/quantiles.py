@@ -1,19 +1,11 @@
 """Exact nearest-rank quantiles that scale with skewed groups.
 
-The nearest-rank q-quantile of a group is the value at position ceil(q * n)
-of its n non-null values sorted ascending. Collecting a group's values (or a
-value -> count map) in one task fails when one group holds a large share of
-all rows and its values are mostly distinct, as arrival delays in
-microseconds are. Instead:
+The nearest-rank q-quantile of a group is the value at position ceil(q * n) of its
+n non-null values sorted ascending. No task ever holds a group's values:
 
-1. equal values are counted per group, combined map-side;
-2. the (group, value, count) rows are range-partitioned by (group, value)
-   and sorted, so a hot group is spread over many tasks in value order;
-3. running counts are taken per (range partition, group), so no window
-   ever holds more than one range partition's share of a group;
-4. a small table of per-(partition, group) totals gives each partition's
-   offset within its group;
-5. the row whose cumulative count range covers ceil(q * n) is the answer.
+1. approximate percentiles a little below and above q bracket the wanted value;
+2. values below the bracket are counted, combined map-side;
+3. only values inside it, a few in ten thousand, are ranked.
 
 Positions use exact integer arithmetic on q as a fraction.
 """
@@ -26,7 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routelens.session import checkpoint_root
+#: The approximate percentiles are off by at most one rank in this many.
+ACCURACY = 10_000
 
 
 def _target(n: F.Column, q: float) -> F.Column:
@@ -36,111 +29,47 @@ def _target(n: F.Column, q: float) -> F.Column:
     return F.floor((n * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("bigint")
 
 
-# Inputs estimated below this size are ranked with Spark's percentile_disc:
-# even if one group held all of it, its value map fits one task.
-IN_TASK_LIMIT_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of df (from file sizes; runs no job)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def nearest_rank(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    quantiles: dict[str, float],
-    partitions: int | None = None,
-    count_name: str | None = None,
-    strategy: str = "auto",
+    df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float], count_name: str | None = None
 ) -> DataFrame:
     """Per group of `keys`: the nearest-rank quantiles of `value`.
 
     Returns keys, one column per entry of `quantiles` (null when the group has
     no non-null value) and, when count_name is given, the non-null count.
     Groups whose values are all null still appear (with a zero count).
-
-    strategy 'distributed' always uses the range-partitioned ranking;
-    'in_task' uses percentile_disc (a value map per group); 'auto' picks
-    in_task only when the input's estimated size is under IN_TASK_LIMIT_BYTES.
     """
-    if strategy not in ("auto", "distributed", "in_task"):
-        raise ValueError(f"unknown strategy {strategy!r}")
-    if strategy == "in_task" or (strategy == "auto" and estimated_bytes(df) < IN_TASK_LIMIT_BYTES):
-        return _nearest_rank_in_task(df, keys, value, quantiles, count_name)
-    return _nearest_rank_distributed(df, keys, value, quantiles, partitions, count_name)
-
-
-def _nearest_rank_in_task(
-    df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float], count_name: str | None
-) -> DataFrame:
-    aggs = [F.count(value).alias(count_name or "_n")]
-    for name, q in quantiles.items():
-        aggs.append(F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY `{value}`)").alias(name))
-    out = df.groupBy(*keys).agg(*aggs)
-    return out if count_name else out.drop("_n")
-
-
-def _nearest_rank_distributed(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    quantiles: dict[str, float],
-    partitions: int | None,
-    count_name: str | None,
-) -> DataFrame:
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Counts per (group, value), nulls included so that all-null groups survive.
-    all_counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    groups = all_counts.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col("_c"))), F.lit(0)).cast("bigint").alias("_n")
-    )
-    counts = all_counts.where(F.col(value).isNotNull())
-    ordered = (
-        counts.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], F.col(value).asc())
-        .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys], F.col(value).asc())
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    # Running counts within each (range partition, group). The window's
-    # partitions are pieces of one range partition, so a hot group is split
-    # across as many windows as range partitions it spans.
-    running = Window.partitionBy("_pid", *keys).orderBy(F.col(value).asc()).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    # Offsets and placement must see one and the same range partitioning, so
-    # the ranked rows are materialised once in the checkpoint folder.
-    checkpoint_root(spark)
-    ranked = ordered.withColumn("_cum", F.sum("_c").over(running).cast("bigint")).checkpoint(eager=True)
-    totals = ranked.groupBy("_pid", *keys).agg(F.max("_cum").alias("_tot"))
-    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(w), F.lit(0)).cast("bigint")).drop("_tot")
-
-    def same(left: str, right: str, cols: list[str]):
-        return reduce(lambda a, b: a & b, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols])
-
-    r, o = ranked.alias("r"), offsets.alias("o")
-    placed = r.join(o, same("r", "o", ["_pid", *keys])).select(
-        *[F.col(f"r.{k}").alias(k) for k in keys],
-        F.col(f"r.{value}").alias(value),
-        (F.col("o._off") + F.col("r._cum")).alias("_hi"),
-        (F.col("o._off") + F.col("r._cum") - F.col("r._c")).alias("_lo"),
-    )
-    g = groups.alias("g")
-    p = placed.alias("p")
-    with_n = p.join(g, same("p", "g", keys)).select(
-        *[F.col(f"p.{k}").alias(k) for k in keys], F.col(f"p.{value}").alias(value), "_hi", "_lo", F.col("g._n").alias("_n")
+    v, margin = F.col(value), 3 / ACCURACY
+    brackets = []
+    for i, q in enumerate(quantiles.values()):
+        low = F.percentile_approx(v, q - margin, ACCURACY) if q > margin else F.min(v)
+        high = F.percentile_approx(v, q + margin, ACCURACY) if q + margin < 1 else F.max(v)
+        brackets += [low.alias(f"_low{i}"), high.alias(f"_high{i}")]
+    groups = df.groupBy(*keys).agg(F.count(v).alias("_n"), *brackets)
+
+    def same(left: str, right: str):
+        return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
+
+    # Each value adds to the count below a bracket, or is kept for ranking. Values
+    # below share one row, with a null value, which sorts first.
+    placed = F.array(
+        *(
+            F.when(v <= F.col(f"g._high{i}"), F.struct(F.lit(i).alias("i"), F.when(v >= F.col(f"g._low{i}"), v).alias("v")))
+            for i in range(len(quantiles))
+        )
     )
+    met = df.where(v.isNotNull()).select(*keys, value).alias("d").join(groups.alias("g"), same("d", "g"))
+    met = met.select(*[F.col(f"d.{k}").alias(k) for k in keys], F.col("g._n").alias("_n"), F.explode(F.array_compact(placed)).alias("_p"))
+    counts = met.groupBy(*keys, "_n", "_p.i", "_p.v").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*keys, "i").orderBy(F.col("v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("_to", F.sum("_c").over(running))
     picks = []
-    for name, q in quantiles.items():
-        t = _target(F.col("_n"), q)
-        picks.append(F.max(F.when((F.col("_lo") < t) & (t <= F.col("_hi")), F.col(value))).alias(name))
-    chosen = with_n.groupBy(*keys).agg(*picks)
-    c = chosen.alias("c")
-    result = g.join(c, same("g", "c", keys), "left").select(
+    for i, (name, q) in enumerate(quantiles.items()):
+        target = _target(F.col("_n"), q)
+        hit = (F.col("i") == i) & (F.col("_to") - F.col("_c") < target) & (target <= F.col("_to"))
+        picks.append(F.max(F.when(hit, F.col("v"))).alias(name))
+    chosen = ranked.groupBy(*keys).agg(*picks)
+    return groups.alias("g").join(chosen.alias("c"), same("g", "c"), "left").select(
         *[F.col(f"g.{k}").alias(k) for k in keys],
         *([F.col("g._n").alias(count_name)] if count_name else []),
         *[F.col(f"c.{name}").alias(name) for name in quantiles],
     )
-    return result

@@ -114,15 +114,19 @@ def run_hourly_rollup(
         raise ValueError(f"unknown materialize mode {materialize!r}")
     try:
         input_rows = sliced.count()
-        if input_rows == 0:
-            return RunReport(start, end, 0, 0, 0, False)
-
         def sink(table):
             if mode == "replace":
                 kwargs = {"partitioning": partitioning} if partitioning is not None else {}
                 return lambda df: replace_range(df, table, start, end, table_format, **kwargs)
             return lambda df: write_table(df, table, table_format, partitioning)
 
+        if input_rows == 0:
+            if mode == "replace":  # a rerun that finds nothing leaves nothing in its range
+                for table, rollup in ((route_table, route_rollup), (status_table, status_rollup)):
+                    if spark.catalog.tableExists(table) and not (route_only and table == status_table):
+                        sink(table)(rollup(sliced, processed_at=stamp))
+            return RunReport(start, end, 0, 0, 0, False)
+
         route_rows = _write_counted(route_rollup(sliced, processed_at=stamp), sink(route_table))
         status_rows = 0
         if not route_only:

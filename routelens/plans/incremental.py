@@ -15,7 +15,8 @@ repeated, and since the merge replaces groups by key with values computed
 from the same rows, repeating it changes nothing. A job resuming after a
 stop catches up all pending cutoffs in one run: the groups touched anywhere
 in the backlog are recomputed from everything arrived by its last cutoff,
-which leaves the table exactly as the separate runs would have.
+which leaves the table exactly as the separate runs would have: each group is
+stamped with the hourly cutoff at which its last row was met.
 """
 
 from __future__ import annotations
@@ -60,9 +61,9 @@ class IncrementalRouteRollup:
             return 0
         arrived = log.where(F.col("timestamp").isNotNull() & (F.col("ingested_at") <= ts_lit(cutoff)))
         new = arrived if last is None else arrived.where(F.col("ingested_at") > ts_lit(last))
-        touched = new.select(
+        touched = new.groupBy(
             bucket_start("timestamp", self.width).alias("window_start"), "http_route", "hostname"
-        ).distinct()
+        ).agg(F.max("ingested_at").alias("arrived"))
         days = [r[0] for r in touched.select(utc_date("window_start")).distinct().collect()]
         if days:
             in_days = reduce(
@@ -76,8 +77,12 @@ class IncrementalRouteRollup:
             rolled = route_rollup(arrived.where(in_days), self.width, processed_at=cutoff).alias("r")
             t = touched.alias("t")
             cond = reduce(lambda a, b: a & b, [F.col(f"r.{k}").eqNullSafe(F.col(f"t.{k}")) for k in KEYS])
-            recomputed = rolled.join(t, cond, "left_semi")
-            merge_into_path(recomputed, self.table_path, KEYS)
+            # The hourly run that would have met the group's last row.
+            hour = F.timestamp_seconds(F.ceil(F.unix_micros("t.arrived") / F.lit(3_600_000_000)) * 3600)
+            pending = ts_lit(cutoff if last is None else last + timedelta(hours=1))
+            stamp = F.least(ts_lit(cutoff), F.greatest(hour, pending)).alias("processed_at")
+            columns = [stamp if c == "processed_at" else F.col(f"r.{c}") for c in rolled.columns]
+            merge_into_path(rolled.join(t, cond).select(*columns), self.table_path, KEYS)
         self._record(cutoff)
         return len(days)
 

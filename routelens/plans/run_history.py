@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routelens.functions.time import ONE_HOUR, ts_lit, utc
-from routelens.operators.joins import small_side
 from routelens.operators.rollups import ROUTE_METRICS_COLUMNS, route_rollup
 from routelens.sources.tables import job_runs, raw_access_log
 
@@ -43,7 +42,7 @@ def runs_by_hour(runs: DataFrame, start: str = "range_start", end: str = "range_
 
 def _log_in_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
     timed = log.where(F.col("timestamp").isNotNull()).withColumn("hour_id", _hour_id(F.col("timestamp")))
-    return timed.join(small_side(runs_by_hour(runs)), "hour_id").where(
+    return timed.join(runs_by_hour(runs), "hour_id").where(
         (F.col("timestamp") >= F.col("range_start")) & (F.col("timestamp") < F.col("range_end"))
     )
 

@@ -25,9 +25,10 @@ def test_hourly_runs_equal_catch_up(spark, sf001):
         stepwise.run(log, c)
     stepwise.run(log, cutoffs[7])  # a repeated run changes nothing
     once = IncrementalRouteRollup(spark, fresh_location(spark, "t"), fresh_location(spark, "p"))
-    once.run(log, cutoffs[7])
-    a = stepwise.table().drop("processed_at")
-    b = once.table().drop("processed_at")
+    once.run(log, cutoffs[0])
+    once.catch_up(log, cutoffs[7])
+    a, b = stepwise.table(), once.table()
+    assert a.select("processed_at").distinct().count() > 1
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0
     assert stepwise.last_cutoff() == cutoffs[7]

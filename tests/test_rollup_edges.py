@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from routelens.operators.rollups import route_rollup, status_rollup
 from routelens.plans.hourly_job import run_hourly_rollup
-from routelens.plans.sinks import ensure_namespace, validate_identifier, write_table
+from routelens.plans.sinks import BY_HOUR, ensure_namespace, validate_identifier, write_table
 from routelens.session import fresh_location, fresh_name
 from routelens.sources.schema import ACCESS_LOG_SCHEMA
 
@@ -151,3 +151,19 @@ def test_scheduled_run_aligns_to_the_hour(spark, edge_log):
     )
     assert (report.range_start, report.range_end) == RANGE
     assert report.input_rows == 8
+
+
+def test_replace_clears_a_range_that_is_empty_now(spark, edge_log, tmp_path):
+    start, end = datetime(2026, 2, 9, 17, tzinfo=timezone.utc), datetime(2026, 2, 9, 18, tzinfo=timezone.utc)
+    space = fresh_name("cleared")
+    tables = f"{space}.routes", f"{space}.statuses"
+    log = edge_log.withColumn("timestamp", F.lit(start).cast("timestamp"))
+
+    def run(source):
+        return run_hourly_rollup(
+            spark, source, start, end, start, *tables, namespace_location=str(tmp_path / space), mode="replace", partitioning=BY_HOUR
+        )
+
+    assert run(log).tables_written
+    assert not run(log.limit(0)).tables_written
+    assert [spark.table(t).count() for t in tables] == [0, 0]
