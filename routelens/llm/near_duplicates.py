@@ -10,9 +10,9 @@ sets then confirm or refute each link.
 Documents with equal sets are one class, represented by its smallest id. In a
 bucket, each class meets the bucket's centre: the class that shares most bands with
 others, as an original does with its edited copies. Where this leaves a bucket in
-several groups, its classes are sorted by further places of their sketches, which
-brings the most similar ones together, and those of different groups meet their next
-neighbours. So comparisons grow with a bucket's size, never with its square.
+several groups, all classes of different groups meet. A bitmap of each set bounds how
+much two sets differ at least, and pairs beyond the limit never leave the join; no
+pair that could be a link is passed over, however large its bucket is.
 
 With fewer words than a shingle has, the whole text is one shingle. Documents
 without words, or without id, are alone. Rows that repeat an id are one document,
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routelens.llm.tables import written
@@ -35,8 +35,9 @@ from routelens.llm.words import mix, row_slices, runs_of, split_words
 #: a chance of 5e-8.
 PLACES, BAND = 128, 4
 
-#: Neighbours that a class meets in each bucket that is still in several groups.
-NEIGHBOURS = 12
+#: 64-bit parts of a set's bitmap. Sets of up to some 1,300 shingles are told apart
+#: well by 16; larger ones are compared in full more often.
+BITMAP = 16
 
 _EMPTY = np.iinfo(np.uint64).max
 
@@ -80,8 +81,18 @@ def sketch(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def bitmaps(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A row of BITMAP numbers for each document: a bit is set if an odd number of
+    shingles fall on it. Two sets differ in at least as many shingles as bits."""
+    cells = 64 * BITMAP
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    at = owner * cells + (mix(shingles) % np.uint64(cells)).astype(np.int64)
+    odd = np.bincount(at, minlength=(len(first) - 1) * cells) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, BITMAP)
+
+
 def _sketched(docs: DataFrame, n: int) -> DataFrame:
-    """Per document: its number of shingles, two hashes of the set, and its bands."""
+    """Per document: its number of shingles, two hashes of the set, its bands and bitmap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,19 +103,14 @@ def _sketched(docs: DataFrame, n: int) -> DataFrame:
                 bands = np.repeat(np.arange(PLACES // BAND, dtype=np.uint64)[None], len(places), 0)
                 for i in range(BAND):
                     bands = mix(bands * np.uint64(31) + places[:, i::BAND])
-                # Beside each band, a byte of each of the eight places after it.
-                after = np.zeros_like(bands)
-                for i in range(8):
-                    after = (after << np.uint64(8)) | (np.roll(places, -BAND - i, 1)[:, ::BAND] & np.uint64(255))
-                offsets = np.arange(len(places) + 1, dtype=np.int32) * (PLACES // BAND)
                 columns = [batch.column(0).slice(start, end - start), pa.array(np.diff(first))]
-                columns += [pa.array(s.view(np.int64)) for s in sums]
-                both = [pa.array(x.ravel().view(np.int64)) for x in (bands, after)]
-                columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(both, ["band", "after"])))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                columns += [pa.array(x.view(np.int64)) for x in sums]
+                for numbers in (bands, bitmaps(h, first)):
+                    offsets = np.arange(len(numbers) + 1, dtype=np.int32) * numbers.shape[1]
+                    columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(numbers.ravel().view(np.int64))))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
 
-    bands = "bands array<struct<band:long,after:long>>"
-    return docs.mapInArrow(run, f"doc_id long, n_shingles long, set_a long, set_b long, {bands}")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>")
 
 
 def linked(n: int, percent: int) -> Column:
@@ -161,31 +167,33 @@ def groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     sketches = written(_sketched(docs, shingle), "sketches")
     sets = ["set_a", "set_b", "n_shingles"]
     filled = sketches.where("doc_id is not null and n_shingles > 0")
-    classes = written(filled.groupBy(*sets).agg(F.min(F.struct("doc_id", "bands")).alias("first")), "classes")
-    buckets = classes.select(F.explode("first.bands").alias("place"), F.col("first.doc_id").alias("id"), "n_shingles")
-    buckets = buckets.select("place.*", "id", "n_shingles")
+    classes = written(filled.groupBy(*sets).agg(F.min(F.struct("doc_id", "bands", "bits")).alias("first")), "classes")
+    buckets = classes.select(F.explode("first.bands").alias("band"), F.col("first.doc_id").alias("id"), "n_shingles")
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     buckets = written(buckets.join(shared, "band"), "buckets")
     central = buckets.groupBy("id").agg(F.sum("n").alias("met"))
     centre = buckets.join(central, "id").groupBy("band").agg(F.max(F.struct("met", F.col("id").alias("a"), F.col("n_shingles").alias("size_a"))).alias("top"))
 
-    def distinct_pairs(pairs: DataFrame) -> DataFrame:
-        sized = pairs.where(f"a != b and 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-        return sized.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
+    alike = f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
     pairs = buckets.join(centre, "band").select("top.*", F.col("id").alias("b"), F.col("n_shingles").alias("size_b"))
-    links = written(_confirmed(distinct_pairs(pairs), known, shingle, percent), "links")
+    pairs = pairs.where("a != b").where(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = written(_confirmed(pairs, known, shingle, percent), "links")
     roots = connected(links)
 
     placed = buckets.join(roots, F.col("id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "id"))
-    apart = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    row = F.struct("id", "n_shingles", "root")
-    order = Window.partitionBy("band").orderBy("after", "id")
-    following = F.array(*(F.lead(row, i).over(order) for i in range(1, NEIGHBOURS + 1)))
-    beside = placed.join(apart.select("band"), "band").select(row.alias("own"), following.alias("following"))
-    beside = beside.select("own", F.explode(F.filter("following", lambda x: x.root != F.col("own.root"))).alias("other"))
-    pairs = beside.selectExpr("own.id a", "own.n_shingles size_a", "other.id b", "other.n_shingles size_b")
-    more = written(_confirmed(distinct_pairs(pairs), known, shingle, percent), "links")
+    apart = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
+    bits = classes.select(F.col("first.doc_id").alias("id"), *(F.col("first.bits")[i].alias(f"bits{i}") for i in range(BITMAP)))
+    placed = written(placed.join(apart, "band").select("band", "id", "n_shingles", "root").join(bits, "id"), "apart")
+
+    def side(name: str) -> DataFrame:
+        renamed = [F.col(f"bits{i}").alias(f"bits{i}_{name}") for i in range(BITMAP)]
+        return placed.select("band", F.col("id").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("root").alias(f"root_{name}"), *renamed)
+
+    differ = " + ".join(f"bit_count(bits{i}_a ^ bits{i}_b)" for i in range(BITMAP))
+    rest = side("a").join(side("b"), "band").where("a < b and root_a != root_b").where(alike)
+    # Sets of similarity s differ in (1 - s) / (1 + s) of their sizes' sum.
+    rest = rest.where(f"{100 + percent} * ({differ}) <= {100 - percent} * (size_a + size_b)").select("a", "b").distinct()
+    more = written(_confirmed(rest, known, shingle, percent), "links")
     if not more.isEmpty():
         roots = connected(links.unionByName(more))
 
