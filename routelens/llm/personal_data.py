@@ -63,6 +63,16 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _soundness(word: str) -> int:
+    """Whether a long number has a card's check digit (1 no, 2 yes), and four numbers
+    with dots are an address (3 no, 4 yes); 0 for other words."""
+    numbers = re.findall("[0-9]+", word)
+    if word.count(".") >= 3 and len(numbers) == 4:
+        return 3 + all(len(n.lstrip("0")) < 4 and int(n) <= 255 for n in numbers)
+    joined = "".join(numbers)
+    return 1 + _luhn(joined) if 16 <= len(joined) <= 19 else 0
+
+
 def _features(word: str) -> tuple[int, ...]:
     """Numbers of the word's traits, one from each group of 16."""
     digits = sum(map(str.isdigit, word))
@@ -73,11 +83,13 @@ def _features(word: str) -> tuple[int, ...]:
         min(word.count("."), 7) + 8 * ("@" in word),
         min(word.count("-"), 7) + 8 * ("(" in word),
         min(max(map(len, re.findall("[0-9]+", word)), default=0), 15),
+        _soundness(word) + 8 * ("+" in word),
     )
     return tuple(16 * i + t for i, t in enumerate(traits))
 
 
-TRAITS = 16 * 5
+GROUPS = 6
+TRAITS = 16 * GROUPS
 STATES = len(KINDS) + 1
 
 
@@ -108,7 +120,7 @@ def marked_words(text: str) -> Marked:
         before[key] = i
     return Marked(
         spans,
-        np.array([_features(m[0]) for m in matches], np.int64).reshape(-1, 5),
+        np.array([_features(m[0]) for m in matches], np.int64).reshape(-1, GROUPS),
         np.array(next_to, np.int64).reshape(-1, 2),
         np.array(alike, np.int64).reshape(-1, 2),
     )
@@ -187,7 +199,7 @@ def fit_field(docs: DataFrame, most_documents: int = 4000, steps: int = 300) ->
         .toArrow()
     )
     traits, labels, next_to, alike = (np.asarray(c.combine_chunks().flatten(), np.int64) for c in rows.columns)
-    traits = traits.reshape(-1, 5)
+    traits = traits.reshape(-1, GROUPS)
     weights = np.zeros((TRAITS, STATES))
     wanted = np.eye(STATES)[labels]
     for _ in range(steps if len(labels) else 0):
