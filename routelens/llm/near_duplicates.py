@@ -181,18 +181,23 @@ def groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     roots = connected(links)
 
     placed = buckets.join(roots, F.col("id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "id"))
-    apart = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
+    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("size"))
+    apart = sizes.groupBy("band").agg(F.max(F.struct("size", "root")).root.alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     bits = classes.select(F.col("first.doc_id").alias("id"), *(F.col("first.bits")[i].alias(f"bits{i}") for i in range(BITMAP)))
-    placed = written(placed.join(apart, "band").select("band", "id", "n_shingles", "root").join(bits, "id"), "apart")
+    placed = written(placed.join(apart, "band").select("band", "id", "n_shingles", "root", "largest").join(bits, "id"), "apart")
 
-    def side(name: str) -> DataFrame:
+    # One side leaves out each bucket's largest group, whose classes needn't meet.
+    def side(name: str, placed: DataFrame) -> DataFrame:
         renamed = [F.col(f"bits{i}").alias(f"bits{i}_{name}") for i in range(BITMAP)]
-        return placed.select("band", F.col("id").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("root").alias(f"root_{name}"), *renamed)
+        renamed += [F.col(c).alias(f"{new}_{name}") for c, new in (("n_shingles", "size"), ("root", "root"), ("largest", "largest"))]
+        return placed.select("band", F.col("id").alias(name), *renamed)
 
     differ = " + ".join(f"bit_count(bits{i}_a ^ bits{i}_b)" for i in range(BITMAP))
-    rest = side("a").join(side("b"), "band").where("a < b and root_a != root_b").where(alike)
+    rest = side("a", placed.where("root != largest")).join(side("b", placed), "band")
+    rest = rest.where("root_a != root_b and (a < b or root_b = largest_b)").where(alike)
     # Sets of similarity s differ in (1 - s) / (1 + s) of their sizes' sum.
-    rest = rest.where(f"{100 + percent} * ({differ}) <= {100 - percent} * (size_a + size_b)").select("a", "b").distinct()
+    rest = rest.where(f"{100 + percent} * ({differ}) <= {100 - percent} * (size_a + size_b)")
+    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = written(_confirmed(rest, known, shingle, percent), "links")
     if not more.isEmpty():
         roots = connected(links.unionByName(more))
