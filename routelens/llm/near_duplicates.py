@@ -131,7 +131,7 @@ def linked(n: int, percent: int) -> Column:
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     texts = [docs.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab"]
-    return pairs.join(texts[0], "a").join(texts[1], "b").where(linked(n, percent)).select("a", "b")
+    return pairs.join(texts[0], "a").join(texts[1], "b").where(linked(n, percent)).select(*pairs.columns)
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -139,24 +139,20 @@ def connected(links: DataFrame) -> DataFrame:
     contraction: nodes hand their larger neighbours, then all, to the smallest one
     they know, until every node knows its root alone."""
 
-    def measure(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    def way(a: str, b: str) -> Column:
+        return F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
 
     links = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
-    before = measure(links)
-    while before[0]:
-        ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = ways.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    while True:
+        ways = links.select(F.inline(F.array(way("a", "b"), way("b", "a"))))
+        known = ways.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
+        if not known.agg(F.count_if(F.expr("least < a and n > 1"))).first()[0]:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        least = known.select("a", F.least("least", "a").alias("least"))
         links = ways.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = links.groupBy("a").agg(F.min("b").alias("least"))
-        moved = links.join(least, "a")
-        moved = moved.select("a", F.col("least").alias("b")).unionByName(moved.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        moved = links.join(links.groupBy("a").agg(F.min("b").alias("least")), "a")
+        moved = moved.select(F.inline(F.array(way("a", "least"), way("b", "least")))).where("a != b")
         links = written(moved.distinct(), "links")
-        after = measure(links)
-        if after == before:
-            break
-        before = after
-    return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -177,8 +173,7 @@ def groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     alike = f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
     pairs = buckets.join(centre, "band").select("top.*", F.col("id").alias("b"), F.col("n_shingles").alias("size_b"))
     pairs = pairs.where("a != b").where(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = written(_confirmed(pairs, known, shingle, percent), "links")
-    roots = connected(links)
+    roots = connected(_confirmed(pairs, known, shingle, percent))
 
     placed = buckets.join(roots, F.col("id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "id"))
     sizes = placed.groupBy("band", "root").agg(F.count("*").alias("size"))
@@ -197,13 +192,15 @@ def groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     rest = rest.where("root_a != root_b and (a < b or root_b = largest_b)").where(alike)
     # Sets of similarity s differ in (1 - s) / (1 + s) of their sizes' sum.
     rest = rest.where(f"{100 + percent} * ({differ}) <= {100 - percent} * (size_a + size_b)")
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = written(_confirmed(rest, known, shingle, percent), "links")
-    if not more.isEmpty():
-        roots = connected(links.unionByName(more))
+    in_order = [f(f"{of}a", f"{of}b").alias(f"{of}{to}") for of in ("", "root_") for f, to in ((F.least, "a"), (F.greatest, "b"))]
+    rest = rest.select(*in_order).distinct()
+    # These links join whole groups, so only the groups' roots are connected anew.
+    more = _confirmed(rest, known, shingle, percent).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    joined = connected(more).select(F.col("node").alias("root"), F.col("root").alias("joined"))
 
     same = classes.select(*sets, F.col("first.doc_id").alias("id")).join(roots, F.col("id") == F.col("node"), "left")
-    same = same.select(*sets, F.coalesce("root", "id").alias("root"))
+    same = same.select(*sets, F.coalesce("root", "id").alias("root")).join(joined, "root", "left")
+    same = same.select(*sets, F.coalesce("joined", "root").alias("root"))
     own = sketches.select("doc_id", *sets).join(same, sets, "left")
     component = F.when(F.col("n_shingles") > 0, F.col("root"))
     out = own.select("doc_id", "n_shingles", F.coalesce(component, "doc_id").alias("component_id"))
