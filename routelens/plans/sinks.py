@@ -15,6 +15,7 @@ identifiers are validated before they reach SQL text.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -137,6 +138,8 @@ def write_table(
     df = _with_partition(df, partitioning)
     exists = spark.catalog.tableExists(table)
     if fmt.is_file_table:
+        if partitioning is not None:
+            df = _together(df, partitioning)
         w = df.write.format(fmt.provider).option("compression", fmt.compression)
         if partitioning is not None:
             w = w.partitionBy(partitioning.column)
@@ -160,8 +163,8 @@ def replace_range(
 
     Rows outside the range are untouched. On v2 tables this is one atomic
     overwrite-by-filter commit. On file tables the range must cover whole
-    partitions: the partitions in range are overwritten dynamically (those
-    df leaves empty are dropped), so each partition swaps as a unit.
+    partitions, and each partition swaps as a unit (those df leaves empty are
+    dropped).
     A missing table is created from df. df must hold only rows whose
     window_start lies in the range, as a rollup of that range does.
     """
@@ -187,38 +190,53 @@ def replace_partitions(
     fmt: TableFormat = PARQUET_ZSTD,
     partitioning: Partitioning = BY_HOUR,
 ) -> str:
-    """Replace whole partitions of a file table: those df holds rows for are
-    overwritten dynamically, the other listed ones are dropped. A missing
-    table is created from df. df must hold rows of the listed partitions only."""
+    """Replace whole partitions of a table; those df has no rows for are dropped.
+
+    On file tables df is first written in full to a new folder of the table. Then
+    the catalog points each partition at its new files, in one operation a
+    partition, so readers see the old rows or the new ones, and a run that fails
+    before leaves the table as it was. Replaced files stay for queries that still
+    read them. A missing table is created from df. df must hold rows of the listed
+    partitions only."""
     validate_identifier(table)
     spark = df.sparkSession
+    column = partitioning.column
     df = _with_partition(df, partitioning)
     if not spark.catalog.tableExists(table):
         return write_table(df, table, fmt, partitioning)
     if not fmt.is_file_table:
-        df.writeTo(table).overwrite(F.col(partitioning.column).isin(list(values)))
+        df.writeTo(table).overwrite(F.col(column).isin(list(values)))
         return "replaced"
-    existing_cols = spark.table(table).columns
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        df.select(*existing_cols).write.option("compression", fmt.compression).insertInto(table, overwrite=True)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-    written = {r[0] for r in df.select(partitioning.column).distinct().collect()}
+    folder = f"{_location(spark, table)}/_replaced-{uuid.uuid4().hex}"
+    rows = df.select(*spark.table(table).columns)
+    _together(rows, partitioning).write.format(fmt.provider).option("compression", fmt.compression).partitionBy(column).save(folder)
+    stored = spark.read.format(fmt.provider).schema(rows.schema).load(folder)
+    written = {r[0] for r in stored.select(column).distinct().collect()}
     for value in values:
-        if value not in written:
-            spark.sql(
-                f"ALTER TABLE {table} DROP IF EXISTS PARTITION "
-                f"({partitioning.column} = {_partition_literal(value)})"
-            )
+        partition = f"PARTITION ({column} = {_partition_literal(value)})"
+        if value in written:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{folder}/{column}={value}'")
+            spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{folder}/{column}={value}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+    spark.catalog.refreshTable(table)
     return "replaced"
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    location = described["data_type"].rstrip("/")
+    if "'" in location:
+        raise ValueError(f"unsupported character in location {location!r}")
+    return location
+
+
+def _together(df: DataFrame, partitioning: Partitioning) -> DataFrame:
+    """Brings a partition's rows together, so that not every task writes a file to
+    each; large partitions are still split between tasks."""
+    return df.hint("rebalance", F.col(partitioning.column))
+
+
 def _partition_literal(value) -> str:
     if isinstance(value, int):
         return str(value)

@@ -57,3 +57,31 @@ def test_replace_refuses_partial_partitions(spark, sf001):
         replace_range(rows, "nowhere.t", datetime(2026, 2, 9, 6, tzinfo=utc), datetime(2026, 2, 10, tzinfo=utc), partitioning=BY_DAY)
     with pytest.raises(ValueError):
         replace_range(rows, "nowhere.t", datetime(2026, 2, 9, 6, 30, tzinfo=utc), datetime(2026, 2, 9, 7, tzinfo=utc), partitioning=BY_HOUR)
+
+
+def test_failed_replace_leaves_old_rows(spark, sf001):
+    from datetime import datetime, timezone
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    from routelens.operators.ranges import in_range
+    from routelens.operators.rollups import route_rollup
+    from routelens.plans.sinks import BY_HOUR, replace_range, write_table
+    from routelens.sources.tables import raw_access_log
+
+    start, end = (datetime(2026, 2, 9, h, tzinfo=timezone.utc) for h in (17, 18))
+    table = table_jobs.Catalog(spark).table("routes")
+    rows = route_rollup(in_range(raw_access_log(spark, sf001), start, end), processed_at=start)
+    write_table(rows, table, partitioning=BY_HOUR)
+    before = spark.table(table).collect()
+    with pytest.raises(Exception, match="stopped on purpose"):
+        broken = rows.withColumn("http_route", F.raise_error(F.lit("stopped on purpose")).cast("string"))
+        replace_range(broken, table, start, end)
+    spark.catalog.refreshTable(table)
+    assert sorted(map(str, spark.table(table).collect())) == sorted(map(str, before))
+    replace_range(rows.withColumn("processed_at", F.lit(end)), table, start, end)
+    after = spark.table(table)
+    assert after.count() == len(before) and after.select("processed_at").distinct().count() == 1
+    replace_range(rows.limit(0), table, start, end)
+    assert spark.table(table).count() == 0
