@@ -3,6 +3,8 @@ deduplication and arrival delays."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,17 +75,22 @@ def access_log_validation_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def column_profile(log: DataFrame) -> DataFrame:
-    """Row, null and exact distinct counts of every column, one row per column."""
-    cols = log.columns
-    aggs = [F.count(F.lit(1)).alias("row_count")]
-    for c in cols:
-        aggs.append(count_where(F.col(f"`{c}`").isNull()).alias(f"n__{c}"))
-        aggs.append(F.countDistinct(F.col(f"`{c}`")).alias(f"d__{c}"))
-    wide = log.agg(*aggs)
-    stack = ", ".join(f"'{c}', `n__{c}`, `d__{c}`" for c in cols)
-    return wide.select(
-        F.expr(f"stack({len(cols)}, {stack})").alias("column_name", "null_count", "distinct_count"), "row_count"
-    ).select("column_name", "row_count", "null_count", "distinct_count")
+    """Row, null and exact distinct counts of every column, one row per column.
+
+    Each column is an aggregate of its own that reads that column alone: together,
+    several distinct counts would multiply every row by the number of columns.
+    """
+
+    def profile(name: str) -> DataFrame:
+        column = F.col(f"`{name}`")
+        counts = log.agg(
+            F.count(F.lit(1)).alias("row_count"),
+            count_where(column.isNull()).alias("null_count"),
+            F.countDistinct(column).alias("distinct_count"),
+        )
+        return counts.select(F.lit(name).alias("column_name"), "row_count", "null_count", "distinct_count")
+
+    return reduce(DataFrame.unionByName, map(profile, log.columns))
 
 
 def access_log_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
