@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from routelens.functions.time import FIVE_MINUTES, bucket_start, ts_lit, utc, utc_date
 from routelens.operators.rollups import ROUTE_METRICS_COLUMNS, route_rollup
-from routelens.streaming.upsert import path_exists, merge_into_path
+from routelens.streaming.upsert import merge_into_path, path_exists, read_merged
 
 KEYS = ["window_start", "http_route", "hostname"]
 _PROGRESS = T.StructType([T.StructField("cutoff", T.TimestampType()), T.StructField("written_at", T.TimestampType())])
@@ -82,7 +82,7 @@ class IncrementalRouteRollup:
             pending = ts_lit(cutoff if last is None else last + timedelta(hours=1))
             stamp = F.least(ts_lit(cutoff), F.greatest(hour, pending)).alias("processed_at")
             columns = [stamp if c == "processed_at" else F.col(f"r.{c}") for c in rolled.columns]
-            merge_into_path(rolled.join(t, cond).select(*columns), self.table_path, KEYS)
+            merge_into_path(rolled.join(t, cond).select(*columns), self.table_path, int(cutoff.timestamp()))
         self._record(cutoff)
         return len(days)
 
@@ -91,7 +91,7 @@ class IncrementalRouteRollup:
         self.run(log, until)
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path).select(*ROUTE_METRICS_COLUMNS)
+        return read_merged(self.spark, self.table_path, KEYS, ROUTE_METRICS_COLUMNS)
 
 
 def hourly_cutoffs(first: datetime, last: datetime) -> list[datetime]:

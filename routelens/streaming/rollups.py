@@ -3,7 +3,8 @@
 * ``start_route_metrics_upsert`` / ``start_status_metrics_upsert``: the
   route and status rollups kept current as rows arrive, however late. The
   aggregation runs in update mode with no watermark, so no row is dropped;
-  each micro-batch's changed groups are merged into a date-partitioned table.
+  each micro-batch's changed groups are merged into a date-partitioned table;
+  read it with `upsert.read_merged`.
   Group state lives in the checkpointed state store (RocksDB when
   configured), so a restart resumes without loss or double counting.
 * ``start_error_alerts``: per (5-minute bucket, route) request and 5xx
@@ -18,14 +19,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routelens.functions.requests import count_where, is_server_error
 from routelens.functions.time import FIVE_MINUTES, bucket_start, shift
 from routelens.operators.rollups import route_measures
-from routelens.streaming.upsert import merge_into_path
+from routelens.streaming.upsert import merge_into_path, read_merged
 
 ROUTE_KEYS = ["window_start", "http_route", "hostname"]
 STATUS_KEYS = ["window_start", "http_route", "status_code"]
@@ -65,11 +66,11 @@ def status_metrics_updates(stream: DataFrame, width: int = FIVE_MINUTES) -> Data
     return agg.withColumn("window_end", shift("window_start", width)).select(*STREAM_STATUS_COLUMNS)
 
 
-def _start_upsert(updates: DataFrame, path: str, keys: list[str], checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def _start_upsert(updates: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _batch_id: merge_into_path(batch, path, keys))
+        .foreachBatch(lambda batch, batch_id: merge_into_path(batch, path, batch_id))
     )
     if trigger:
         writer = writer.trigger(**trigger)
@@ -80,14 +81,14 @@ def start_route_metrics_upsert(
     stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the route rollup table at path current from a log stream."""
-    return _start_upsert(route_metrics_updates(stream), path, ROUTE_KEYS, checkpoint, trigger)
+    return _start_upsert(route_metrics_updates(stream), path, checkpoint, trigger)
 
 
 def start_status_metrics_upsert(
     stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the status rollup table at path current from a log stream."""
-    return _start_upsert(status_metrics_updates(stream), path, STATUS_KEYS, checkpoint, trigger)
+    return _start_upsert(status_metrics_updates(stream), path, checkpoint, trigger)
 
 
 def error_alert_updates(
@@ -120,10 +121,11 @@ def start_error_alerts(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the alert table at path current; read alerts with `current_alerts`."""
-    return _start_upsert(error_alert_updates(stream, min_requests, min_share), path, ALERT_KEYS, checkpoint, trigger)
+    return _start_upsert(error_alert_updates(stream, min_requests, min_share), path, checkpoint, trigger)
 
 
-def current_alerts(table: DataFrame) -> DataFrame:
+def current_alerts(spark: SparkSession, path: str) -> DataFrame:
+    table = read_merged(spark, path, ALERT_KEYS, [*ALERT_COLUMNS, "alerting"])
     return table.where(F.col("alerting")).select(*ALERT_COLUMNS)
 
 
@@ -133,11 +135,10 @@ def watermarked_route_metrics(stream: DataFrame, delay: str = "10 minutes", widt
     Rows arriving after the watermark passed their bucket are dropped; the
     state holds only buckets still open.
     """
-    minutes = width // 60
     agg = (
         stream.where(F.col("timestamp").isNotNull())
         .withWatermark("timestamp", delay)
-        .groupBy(F.window("timestamp", f"{minutes} minutes").alias("w"), "http_route", "hostname")
+        .groupBy(F.window("timestamp", f"{width} seconds").alias("w"), "http_route", "hostname")
         .agg(*route_measures())
     )
     return agg.select(

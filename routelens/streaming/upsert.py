@@ -1,24 +1,23 @@
-"""Keyed upsert of micro-batch results into a date-partitioned Parquet table.
+"""Keyed upserts of micro-batch results into a date-partitioned Parquet table.
 
 Update-mode aggregations emit, per micro-batch, the current value of every
-group that changed. Merging them means: within each UTC-date partition the
-batch touches, keep the stored rows whose key the batch does not carry, add
-the batch's rows, and overwrite just those partitions. Replaying a
-batch after a failure writes the same partitions again, so the merge is
-idempotent and the sink exactly-once together with the query checkpoint.
+group that changed. The table keeps them as versions: a merge only appends the
+batch's rows under its version number, and a reader takes each key's newest
+version. No stored row is ever deleted or rewritten, so a merge that fails
+half-way leaves the older values readable, and repeating it writes the same
+values again. Versions must rise from merge to merge, so a table belongs to one
+stream checkpoint.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routelens.functions.time import utc_date
 
 PARTITION_COLUMN = "bucket_date"
+VERSION_COLUMN = "version"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -30,57 +29,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     )
 
 
-def _null_safe_keys(left: str, right: str, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
-
+def merge_into_path(batch: DataFrame, path: str, version: int, time_column: str = "window_start") -> None:
+    """Add the batch's rows to the table at path as the newest values of their keys.
 
-def merge_into_path(
-    batch: DataFrame,
-    path: str,
-    keys: list[str],
-    time_column: str = "window_start",
-) -> None:
-    """Merge batch rows into the partitioned Parquet table at path by key.
-
-    Rows of batch replace stored rows with the same key (nulls equal). A
-    merged partition never shrinks to nothing, since every batch key it held
-    comes back with its new value.
+    The batch is evaluated once, and each UTC date's rows are brought together so
+    that a merge adds few files to a date.
     """
-    spark = batch.sparkSession
-    batch = batch.withColumn(PARTITION_COLUMN, utc_date(time_column))
-    dates = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
-    if not dates:
-        return
-    incoming = batch
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path).where(F.col(PARTITION_COLUMN).isin(dates))
-        untouched = stored.alias("s").join(
-            batch.select(*keys).alias("b"), _null_safe_keys("s", "b", keys), "left_anti"
-        )
-        merged = untouched.unionByName(incoming.select(*stored.columns))
-    else:
-        merged = incoming
-    # Materialise the merged partitions under a staging folder first: the
-    # overwrite below then reads nothing from the partitions it replaces.
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging)
-    staged = spark.read.parquet(staging)
-    writer = (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "zstd")
-        .partitionBy(PARTITION_COLUMN)
-    )
-    writer.parquet(path)
-    _delete(spark, staging)
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    rows = batch.withColumn(PARTITION_COLUMN, utc_date(time_column)).withColumn(VERSION_COLUMN, F.lit(version).cast("long"))
+    rows = rows.hint("rebalance", F.col(PARTITION_COLUMN))
+    rows.write.mode("append").option("compression", "zstd").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
-def read_merged(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The merged table's rows, without the partition column."""
-    return spark.read.parquet(path).select(*columns)
+def read_merged(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
+    """The newest row of every key (nulls equal), without date and version."""
+    newest = F.max_by(F.struct(*columns), VERSION_COLUMN).alias("newest")
+    return spark.read.parquet(path).groupBy(*keys).agg(newest).select("newest.*")

@@ -1,0 +1,17 @@
+from datetime import datetime
+
+from routelens.session import fresh_location
+from routelens.streaming.upsert import merge_into_path, read_merged
+
+SCHEMA = "window_start timestamp, http_route string, n long"
+
+
+def test_newest_version_wins_and_repeats_change_nothing(spark):
+    path = fresh_location(spark, "upsert")
+    monday, tuesday = datetime(2026, 2, 2, 5), datetime(2026, 2, 3, 5)
+    first = spark.createDataFrame([(monday, "a", 1), (monday, None, 2), (tuesday, "a", 3)], SCHEMA)
+    second = spark.createDataFrame([(monday, None, 7), (tuesday, "b", 8)], SCHEMA)
+    for version, batch in ((0, first), (1, second), (1, second), (0, first)):
+        merge_into_path(batch, path, version)
+    merged = read_merged(spark, path, ["window_start", "http_route"], ["http_route", "n"])
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted([("a", 1), (None, 7), ("a", 3), ("b", 8)], key=str)
