@@ -1,9 +1,15 @@
 """Cross-entropy difference: how much better a text fits a target than the corpus.
 
 Two bigram models share one vocabulary, one set of word pairs and one smoothing:
-one counts target documents, the other all documents. Each word's loss under the
-background model is taken from its loss under the target model, and the mean over
-a document's words is its score: below 0, the text is closer to the target.
+one counts target documents, the other all documents. Words and pairs that occur
+once share the count of all others. Each word's loss under the background model is
+taken from its loss under the target model, and the mean over a document's words is
+its score: below 0, the text is closer to the target.
+
+No task holds a whole model. Documents are gathered into blocks, which ask for the
+counts of their own words and pairs: a block sends each of its keys once, so even the
+commonest word is asked for once a block. Ranges of keys are added up over all blocks,
+and each block gets back the counts of just what it asked for.
 
 Documents without words score null. Null ids are scored, but are never targets.
 """
@@ -11,139 +17,184 @@ Documents without words score null. Null ids are scored, but are never targets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelens.llm.words import Words, mix, row_slices, split_words
+from routelens.llm.tables import written
+from routelens.llm.words import mix, row_slices, split_words
 
-#: Words and pairs must have this share of the corpus to be kept, so the models hold
-#: at most 1 / LEAST_SHARE of each, however large the corpus is.
-LEAST_SHARE = 2e-6
+#: Words from which a block is full; a longer document is a block of its own.
+BLOCK_WORDS = 1_000_000
 
-#: Words gathered by a task before it sends counts.
-GATHERED = 3_000_000
+#: Keys that meet in one range at most, on average, and the bits of the fewest ranges.
+RANGE_KEYS, RANGE_BITS = 4_000_000, 9
 
 #: Weight of the word's own frequency against the pairs seen.
 SMOOTHING = 20.0
 
-_MOST = np.iinfo(np.int64).max
+#: The documents' ids and numbers of words. `at` has each word's place in `names`, the
+#: block's different words in ascending order.
+_BLOCK = "block long, size long, doc_id array<long>, n array<long>, at binary, names binary"
+_ASKED = "range long, block long, keys binary, seen binary, wanted binary"
+#: What a block is told: its target documents (`part` is the id), then the counts of its
+#: words and of its pairs (`part` is the range).
+_TOLD = "block long, about string, part long, seen binary, wanted binary"
+_SUMS = ("kept", "kept_seen", "kept_wanted", "all_seen", "all_wanted")
+_ANSWER = ", ".join([_TOLD, *(f"{c} long" for c in _SUMS)])
+_SCORES = "doc_id long, n_words long, target_loss double, background_loss double, score double"
+
+_TYPES = {"long": pa.int64(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+
+
+def _table(columns: dict, schema: str) -> pa.Table:
+    fields = [f.split(" ") for f in schema.split(", ")]
+    return pa.table({name: pa.array(columns[name], _TYPES[kind]) for name, kind in fields})
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes, the lowest byte of all of them first."""
+    planes = np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], n * 8, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).reshape(-1).view(np.int64)
 
 
-def _counted(docs: DataFrame, targets: np.ndarray, keys_of) -> DataFrame:
-    """How often each key of `keys_of(words)` occurs in all and in target documents."""
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Documents gathered into blocks."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        n = 0
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        size = made = 0
 
-        def summed() -> pa.RecordBatch:
-            keys, wanted = (np.concatenate(x) for x in zip(*held))
-            order = np.argsort(keys)
-            keys, wanted = keys[order], wanted[order]
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            columns = [keys[first], np.diff(np.append(first, len(keys))), np.add.reduceat(wanted.astype(np.int64), first)]
+        def block() -> Iterator[pa.RecordBatch]:
+            nonlocal size, made
+            ids, n, hashes = zip(*held)
+            names, at = np.unique(np.concatenate(hashes), return_inverse=True)
+            key = (TaskContext.get().partitionId() << 32) | made
+            row = {"block": key, "size": size, "doc_id": sum(ids, []), "n": np.concatenate(n), "at": _pack(at), "names": names.tobytes()}
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["key", "seen", "wanted"])
+            size, made = 0, made + 1
+            return _table({k: [v] for k, v in row.items()}, _BLOCK).to_batches()
 
         for batch in batches:
-            wanted = np.isin(np.asarray(batch.column(0).fill_null(_MOST)), targets)
             for first, last in row_slices(batch.column(1)):
-                words = split_words(batch.column(1).slice(first, last - first))
-                keys, at = keys_of(words)
-                if len(keys):
-                    held.append((keys.view(np.int64), wanted[first:last][words.document[at]]))
-                    n += len(keys)
-                if n >= GATHERED:
-                    yield summed()
-                    n = 0
-        if n:
-            yield summed()
-
-    rows = docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(count, "key long, seen long, wanted long")
-    return rows.groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("wanted").alias("wanted"))
-
-
-def _frequent(counted: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys with enough share, and their counts in all and in target documents."""
-    kept = counted.where(F.col("seen") >= max(2, LEAST_SHARE * total)).toArrow()
-    keys, seen, wanted = (np.asarray(c.combine_chunks()) if kept.num_rows else np.zeros(0, np.int64) for c in kept.columns)
-    order = np.argsort(keys.view(np.uint64))
-    return keys.view(np.uint64)[order], np.stack([wanted, seen])[:, order].astype(np.float64)
-
-
-def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Each key's place among the sorted ones, or their number where it's missing."""
-    if not len(sorted_keys):
-        return np.zeros(len(keys), np.int64)
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return np.where(sorted_keys[at] == keys, at, len(sorted_keys))
-
-
-def _pairs(words: Words, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of neighbouring words by their place in the vocabulary, and the second
-    word's position."""
-    document = words.document
-    at = np.flatnonzero(document[1:] == document[:-1]) + 1
-    return mix((place[at - 1].astype(np.uint64) << np.uint64(32)) | place[at].astype(np.uint64)), at
-
-
-@dataclass
-class MatchedModels:
-    """Words and pairs by hash, with the log-probability of each under the target
-    (row 0) and the background model (row 1). The last column is for all others."""
-
-    words: np.ndarray
-    word_chance: np.ndarray
-    word_count: np.ndarray
-    pairs: np.ndarray
-    pair_count: np.ndarray
-
-    def losses(self, words: Words) -> np.ndarray:
-        """Per word: its loss under the target and under the background model."""
-        place = _find(self.words, words.hash)
-        chance = self.word_chance[:, place]
-        keys, at = _pairs(words, place)
-        pair = self.pair_count[:, _find(self.pairs, keys)]
-        before = self.word_count[:, place[at - 1]]
-        chance[:, at] = (pair + SMOOTHING * chance[:, at]) / (before + SMOOTHING)
-        return -np.log(chance)
-
-    def score(self, text: Column | str) -> Column:
-        """A struct of n_words, target_loss and background_loss (means per word) and
-        their difference, `score`."""
-
-        def scored(texts: pa.Array) -> pa.Array:
-            parts = [np.zeros((3, 0))]
-            for first, last in row_slices(texts):
-                words = split_words(texts.slice(first, last - first))
-                sums = np.concatenate([np.zeros((2, 1)), np.cumsum(self.losses(words), 1)], 1)[:, words.first]
-                parts.append(np.concatenate([words.counts[None], np.diff(sums)]))
-            n, target, background = np.concatenate(parts, 1)
-            none, n = n == 0, np.maximum(n, 1)
-            means = [pa.array(x / n, pa.float64(), mask=none) for x in (target, background, target - background)]
-            count = pa.array(np.where(none, 0, n).astype(np.int64))
-            return pa.StructArray.from_arrays([count, *means], ["n_words", "target_loss", "background_loss", "score"])
-
-        return F.arrow_udf(scored, "n_words long, target_loss double, background_loss double, score double")(text)
-
-
-def fit_models(docs: DataFrame, targets: DataFrame, most_targets: int = 50_000) -> MatchedModels:
-    """Count the whole corpus for the background model, and for the target model the
-    documents whose doc_id `targets` has: at most `most_targets`, chosen by hash."""
-    ids = targets.where("doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
-    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_targets).toArrow().column(0)
-    chosen = np.sort(np.asarray(chosen.combine_chunks())) if len(chosen) else np.zeros(0, np.int64)
-
-    counted = _counted(docs, chosen, lambda words: (words.hash, slice(None))).persist()
-    seen, wanted = counted.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.coalesce(F.sum("wanted"), F.lit(0))).first()
-    vocabulary, counts = _frequent(counted, seen)
-    counted.unpersist()
-    totals = np.array([[wanted], [seen]], np.float64)
-    counts = np.concatenate([counts, totals - counts.sum(1, keepdims=True)], 1)
-    chance = (counts + 0.5) / (totals + 0.5 * counts.shape[1])
-    pairs, pair_counts = _frequent(_counted(docs, chosen, lambda words: _pairs(words, _find(vocabulary, words.hash))), seen)
-    return MatchedModels(vocabulary, chance, counts, pairs, np.concatenate([pair_counts, np.zeros((2, 1))], 1))
+                part = batch.slice(first, last - first)
+                words = split_words(part.column(1))
+                if held and size + len(words.hash) > BLOCK_WORDS:
+                    yield from block()
+                held.append((part.column(0).to_pylist(), words.counts, words.hash))
+                size += len(words.hash)
+        if held:
+            yield from block()
+
+    return docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(gather, _BLOCK)
+
+
+class _Block:
+    """A block with what it has been told so far."""
+
+    def __init__(self, rows: pa.Table, told: pa.Table) -> None:
+        row = rows.to_pylist()[0]
+        self.key, self.ids, self.n = row["block"], row["doc_id"], np.array(row["n"], np.int64)
+        self.at, self.names = _unpack(row["at"]), np.frombuffer(row["names"], np.uint64)
+        self.document = np.repeat(np.arange(len(self.n)), self.n)
+        self.told = told.sort_by("part")
+        targets = set(self._about("target")["part"].to_pylist())
+        self.wanted = np.array([i in targets for i in self.ids], bool)[self.document]
+
+    def _about(self, what: str) -> pa.Table:
+        return self.told.filter(pc.equal(self.told["about"], what))
+
+    def counts(self, what: str) -> np.ndarray:
+        """Of each key in order: its count in target and in all documents."""
+        told = self._about(what)
+        return np.stack([np.concatenate([np.zeros(0, np.int64), *map(_unpack, told[c].to_pylist())]) for c in ("wanted", "seen")])
+
+    def second(self) -> np.ndarray:
+        """Positions of the words that follow another one in their document."""
+        return np.flatnonzero(self.document[1:] == self.document[:-1]) + 1
+
+    def keys(self, what: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The block's different words, or pairs of neighbours in which all rare words
+        are one; the place of each occurrence among them, and whether a target has it."""
+        if what == "word":
+            return self.names, self.at, self.wanted
+        known = np.where(self.counts("word")[1] > 0, self.names, np.uint64(0))
+        second = self.second()
+        pairs = mix(mix(known)[self.at[second - 1]] * np.uint64(31) + known[self.at[second]])
+        return *np.unique(pairs, return_inverse=True), self.wanted[second]
+
+
+def _told(blocks: DataFrame, told: DataFrame, what: str, n_words: int) -> DataFrame:
+    """For each block and range of keys, how often the block's words or pairs occur in
+    all and in target documents, in the keys' order; 0 for those that occur once. The
+    first answer of a range also has the sums of all its keys and of the repeated ones."""
+    shift = np.uint64(64 - max(RANGE_BITS, (n_words // RANGE_KEYS).bit_length()))
+
+    def ask(rows: pa.Table, told: pa.Table) -> pa.Table:
+        block = _Block(rows, told)
+        keys, at, wanted = block.keys(what)
+        ranges = (keys >> shift).astype(np.int64)
+        first = np.flatnonzero(np.diff(ranges, prepend=-1))
+        columns = {"keys": np.diff(keys, prepend=np.uint64(0)), "seen": np.bincount(at, minlength=len(keys)), "wanted": np.bincount(at[wanted], minlength=len(keys))}
+        columns["keys"][first] = keys[first]
+        cut = {name: [_pack(c[a:b]) for a, b in zip(first, [*first[1:], len(keys)])] for name, c in columns.items()}
+        return _table({"range": ranges[first], "block": [block.key] * len(first), **cut}, _ASKED)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        asked = [np.cumsum(_unpack(k).view(np.uint64)) for k in rows["keys"].to_pylist()]
+        keys, at = np.unique(np.concatenate(asked), return_inverse=True)
+        # Sums of whole numbers below 2^53 are exact as doubles.
+        seen, wanted = (np.bincount(at, np.concatenate([*map(_unpack, rows[c].to_pylist())]), len(keys)).astype(np.int64) for c in ("seen", "wanted"))
+        kept = seen > 1
+        sums = dict(zip(_SUMS, map(int, (kept.sum(), seen[kept].sum(), wanted[kept].sum(), seen.sum(), wanted.sum()))))
+        parts = np.split(at, np.cumsum([len(k) for k in asked])[:-1])
+        columns = {"block": rows["block"].to_pylist(), "about": [what] * len(parts), "part": rows["range"].to_pylist()}
+        columns |= {name: [_pack((c * kept)[p]) for p in parts] for name, c in (("seen", seen), ("wanted", wanted))}
+        return _table(columns | {c: [n] + [0] * (len(parts) - 1) for c, n in sums.items()}, _ANSWER)
+
+    asked = blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(ask, _ASKED)
+    return written(asked.groupBy("range").applyInArrow(add_up, _ANSWER), f"{what}-counts")
+
+
+def scores(docs: DataFrame, targets: DataFrame) -> DataFrame:
+    """Every document's doc_id, n_words, target_loss and background_loss (means per
+    word) and their difference, `score`. The background model counts all of `docs`, the
+    target model those whose doc_id `targets` has."""
+    blocks = written(_blocks(docs), "word-blocks")
+    ids = targets.select(F.col("doc_id").cast("long").alias("part"))
+    found = blocks.select("block", F.explode("doc_id").alias("part")).join(ids, "part", "left_semi")
+    none = F.lit(None).cast("binary")
+    told = written(found.select("block", F.lit("target").alias("about"), "part", none.alias("seen"), none.alias("wanted")), "targets")
+    n_words = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+
+    words = _told(blocks, told, "word", n_words)
+    size, seen, wanted, all_seen, all_wanted = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in _SUMS)).first()
+    totals = np.array([[all_wanted], [all_seen]], np.float64)
+    others = totals - [[wanted], [seen]]
+    told = told.unionByName(words.select(told.columns))
+    told = told.unionByName(_told(blocks, told, "pair", n_words).select(told.columns))
+
+    def score(rows: pa.Table, told: pa.Table) -> pa.Table:
+        block = _Block(rows, told)
+        count = block.counts("word")
+        count = np.where(count[1] > 0, count, others)
+        chance = ((count + 0.5) / (totals + 0.5 * (size + 1)))[:, block.at]
+        second = block.second()
+        pair = block.counts("pair")[:, block.keys("pair")[1]]
+        chance[:, second] = (pair + SMOOTHING * chance[:, second]) / (count[:, block.at[second - 1]] + SMOOTHING)
+        target, background = (np.bincount(block.document, x, len(block.n)) / np.maximum(block.n, 1) for x in -np.log(chance))
+        means = {"target_loss": target, "background_loss": background, "score": target - background}
+        means = {name: pa.array(x, pa.float64(), mask=block.n == 0) for name, x in means.items()}
+        return _table({"doc_id": block.ids, "n_words": block.n, **means}, _SCORES)
+
+    return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(score, _SCORES)

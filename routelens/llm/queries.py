@@ -120,8 +120,7 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
 def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much better every document fits good texts than the whole corpus."""
     documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    model = lm_scoring.fit_models(documents, labels.where("quality = 1"))
-    return documents.select("doc_id", model.score("text").alias("scored")).select("doc_id", "scored.*")
+    return lm_scoring.scores(documents, labels.where("quality = 1"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,8 +40,8 @@ def test_scores_equal_plain_models_and_rank_targets_lower(spark):
     rows = [(i, " ".join(rng.choices(styles[i % 2], k=rng.randrange(5, 60)))) for i in range(200)]
     targets = set(range(0, 100, 2))
     docs = documents(spark, rows + [(900, None), (901, "")])
-    model = lm_scoring.fit_models(docs, spark.createDataFrame([(i,) for i in targets] + [(None,)], "doc_id long"))
-    got = {r.doc_id: r.s for r in docs.select("doc_id", model.score("text").alias("s")).collect()}
+    wanted = spark.createDataFrame([(i,) for i in targets] + [(None,)], "doc_id long")
+    got = {r.doc_id: r for r in lm_scoring.scores(docs, wanted).collect()}
     for i, text in rows[:12]:
         assert got[i].score == pytest.approx(plain_score(text, rows, targets), abs=1e-9)
     held = range(100, 200)
@@ -51,5 +51,17 @@ def test_scores_equal_plain_models_and_rank_targets_lower(spark):
 
 def test_empty_corpus(spark):
     docs = documents(spark, [])
-    model = lm_scoring.fit_models(docs, docs)
-    assert docs.select(model.score("text")).count() == 0
+    assert lm_scoring.scores(docs, docs).count() == 0
+
+
+def test_repeated_words_and_pairs_count_however_large_the_corpus_is(spark, monkeypatch):
+    """Two uses among 1.6 million words still tell a target's words from others."""
+    monkeypatch.setattr(lm_scoring, "BLOCK_WORDS", 300_000)
+    rows = [(i, "common " * 16_000) for i in range(100)]
+    rows += [(200, "rare topic"), (201, "rare topic"), (202, "other thing"), (203, "other thing")]
+    wanted = spark.createDataFrame([(200,), (201,)], "doc_id long")
+    got = {r.doc_id: r.score for r in lm_scoring.scores(documents(spark, rows), wanted).collect()}
+    assert len(got) == len(rows)
+    for i in (0, 200, 202):
+        assert got[i] == pytest.approx(plain_score(dict(rows)[i], rows, {200, 201}), abs=1e-9)
+    assert got[200] == got[201] < got[202] == got[203]
