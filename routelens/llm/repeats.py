@@ -134,12 +134,14 @@ def _stretches(ids: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, ...]:
     key = np.where(repeats, np.uint64(0), _file_windows(words, starts, content))
     breaks = (key[1:] != key[:-1]) | (starts[1:] != starts[:-1] + 1) | (owner[1:] != owner[:-1])
     begin = np.flatnonzero(np.concatenate([[True], breaks]))
-    # Two windows cover a stretch of up to 20, and so tell its content.
+    # Two windows cover a stretch of up to 20, and so tell its content. Known repeats
+    # needn't be told, only fit in the bits of a length.
     length = np.diff(np.append(begin, len(key)))
-    parts = np.where(repeats[begin], 1, -(-length // WINDOW))
+    most = np.where(repeats[begin], (1 << _LENGTH_BITS) - 1, WINDOW)
+    parts = -(-length // most)
     nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    begin, length, known = np.repeat(begin, parts) + nth * WINDOW, np.repeat(length, parts) - nth * WINDOW, np.repeat(repeats[begin], parts)
-    length = np.where(known, length, np.minimum(length, WINDOW))
+    begin, length, known, most = (np.repeat(x, parts) for x in (begin, length, repeats[begin], most))
+    begin, length = begin + nth * most, np.minimum(length - nth * most, most)
     whole = mix(content[begin] * np.uint64(31) + content[begin + length - 1] + length.astype(np.uint64)) | np.uint64(1)
     at = (within[begin] << _LENGTH_BITS) | length
     own = mix(content[begin] + ids[owner[begin]].astype(np.uint64) + at.astype(np.uint64))

@@ -51,3 +51,11 @@ def test_odd_rows(spark):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
     same = repeats.remove_repeats(documents(spark, [(1, text), (1, text), (None, text)])).collect()
     assert [r.cut.n_removed for r in same] == [0, 0, 0]
+
+
+def test_repeats_of_over_a_million_windows(spark):
+    line = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, "a " * 1_200_000), (2, (line + "\n") * 40_000)]
+    got = {r.doc_id: r.cut for r in repeats.remove_repeats(documents(spark, rows)).collect()}
+    assert (got[1].n_words, got[1].n_removed, got[1].kept_text) == (1_200_000, 1_199_999, "a")
+    assert (got[2].n_words, got[2].n_removed, got[2].kept_text) == (1_200_000, 1_199_970, line)
