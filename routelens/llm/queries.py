@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routelens.llm import lm_scoring, near_duplicates, packing, personal_data, quality, repeats, search, token_counts, tokens, url_filter
+from routelens.llm import licenses, lm_scoring, near_duplicates, packing, personal_data, quality, repeats, search, token_counts, tokens, url_filter
 from routelens.llm.tables import written
 from routelens.llm.words import row_slices
 from routelens.session import fresh_location
@@ -126,3 +126,25 @@ def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by its two-word shingles."""
     return near_duplicates.groups(read_table(spark, tables_dir, "documents"), shingle=2, percent=80)
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named in every document, and the best match of a licence template."""
+    documents = read_table(spark, tables_dir, "documents")
+    finder = licenses.LicenceFinder(licenses.word_counts(documents))
+    found = documents.select("doc_id", licenses.licences(F.col("text"), finder).alias("found")).select("doc_id", "found.*")
+    places, named, matched = F.col("phrases.first"), F.col("phrases.licence"), F.col("blocks.licence")
+
+    def listed(licences):
+        return F.array_join(F.array_sort(F.array_distinct(licences)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        listed(named).alias("base_labels"),
+        listed(F.concat(named, matched)).alias("labels"),
+        F.coalesce(F.array_max("blocks.contained"), F.lit(0.0)).alias("score"),
+    )

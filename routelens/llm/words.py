@@ -111,11 +111,11 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """The words of each row; with `lower`, A-Z hash like a-z."""
+def split_words(column: pa.Array, lower: bool = False, apart: np.ndarray = WHITE) -> Words:
+    """The words of each row, which the bytes of `apart` separate; with `lower`, A-Z hash like a-z."""
     data, offsets = as_bytes(column)
     solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = ~WHITE[data]
+    solid[1:-1] = ~apart[data]
     begins = np.zeros(len(data) + 1, bool)
     begins[offsets] = True
     start = np.flatnonzero(solid[1:-1] & (~solid[:-2] | begins[:-1]))
