@@ -37,7 +37,7 @@ UPPER_GROUPS, GROUPS = 3, 32
 STORED, VISITORS = 20_000, 100_000
 
 #: Pairs handled at a time, and characters of words compared at a time.
-PAIRS, CHARACTERS = 1 << 20, 1 << 24
+PAIRS, CHARACTERS = 1 << 18, 1 << 19
 
 _BITS = 21
 
@@ -166,7 +166,7 @@ def _one_edit(a: _Words, i: np.ndarray, b: _Words, j: np.ndarray) -> np.ndarray:
     close &= (a.head[i] == b.head[j]) | (a.tail[i] == b.tail[j]) | (np.minimum(a.length[i], b.length[j]) < 6)
     left = np.flatnonzero(close)
     left = left[np.argsort(a.length[i[left]], kind="stable")]
-    for piece in _pieces(a.length[i[left]] + 1, CHARACTERS // 8):
+    for piece in _pieces(a.length[i[left]] + 1, CHARACTERS):
         pair = left[piece]
         x, y, n, m = a.start[i[pair]], b.start[j[pair]], a.length[i[pair]], b.length[j[pair]]
         both = np.minimum(n, m)
