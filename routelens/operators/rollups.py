@@ -113,6 +113,50 @@ def status_rollup(
     )
 
 
+def shared_rollup(log: DataFrame, width: int | str | timedelta = FIVE_MINUTES) -> DataFrame:
+    """What the route and the status table are both made from: one row per (bucket,
+    http_route, hostname, status_code), with counts and sums that add up further."""
+    b, _ = _bucketed(log, width)
+    return b.groupBy("window_start", "http_route", "hostname", "status_code").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("response_time_ms").alias("timed"),
+        F.sum("response_time_ms").alias("total_ms"),
+        F.min("response_time_ms").alias("min_ms"),
+        F.max("response_time_ms").alias("max_ms"),
+        F.sum("bytes_sent").alias("bytes_sent"),
+        F.sum("bytes_received").alias("bytes_received"),
+    )
+
+
+def route_rollup_of_shared(
+    shared: DataFrame, width: int | str | timedelta = FIVE_MINUTES, processed_at: datetime | Column | None = None
+) -> DataFrame:
+    """`route_rollup` of the log that `shared_rollup` was made from."""
+    return shared.groupBy("window_start", "http_route", "hostname").agg(
+        F.sum("requests").alias("request_count"),
+        F.try_divide(F.sum("total_ms"), F.sum("timed")).alias("avg_response_time_ms"),
+        F.min("min_ms").alias("min_response_time_ms"),
+        F.max("max_ms").alias("max_response_time_ms"),
+        F.sum("bytes_sent").alias("total_bytes_sent"),
+        F.sum("bytes_received").alias("total_bytes_received"),
+    ).select(
+        *ROUTE_METRICS_COLUMNS[:-2],
+        shift("window_start", width_seconds(width)).alias("window_end"),
+        processed_stamp(processed_at).alias("processed_at"),
+    )
+
+
+def status_rollup_of_shared(
+    shared: DataFrame, width: int | str | timedelta = FIVE_MINUTES, processed_at: datetime | Column | None = None
+) -> DataFrame:
+    """`status_rollup` of the log that `shared_rollup` was made from."""
+    return shared.groupBy("window_start", "http_route", "status_code").agg(F.sum("requests").alias("count")).select(
+        *STATUS_METRICS_COLUMNS[:-2],
+        shift("window_start", width_seconds(width)).alias("window_end"),
+        processed_stamp(processed_at).alias("processed_at"),
+    )
+
+
 def status_class_rollup(log: DataFrame, width: int | str | timedelta = FIVE_MINUTES) -> DataFrame:
     """Request count per (bucket, http_route, status class: 1xx-5xx, other, unknown)."""
     b, w = _bucketed(log, width)

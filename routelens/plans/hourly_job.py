@@ -6,12 +6,12 @@ One run:
 2. reads the range [start, end) through the typed 11-column schema, keeping
    only the seven columns the rollups use, so the scan prunes the rest and
    the range filter is pushed into it;
-3. materialises that slice once - by default as a reliable checkpoint in the
-   cluster's checkpoint folder, so a lost executor cannot make the written
-   tables disagree with the counted input even if late rows land meanwhile -
-   and counts it; an empty range ends the run without creating or appending
-   anything;
-4. computes the route and status rollups with one processed_at stamp;
+3. rolls that slice up once, per bucket, route, host and status, into a small
+   table in the cluster's checkpoint folder, which is removed after the run. Both
+   metrics tables and the input count come from it, so they agree even if late
+   rows land or an executor is lost meanwhile; an empty range ends the run
+   without creating or appending anything;
+4. merges it into the route and status rollups with one processed_at stamp;
 5. writes each table - create on first write, append afterwards, or replace
    the run's range in replace mode - counting the rows written while writing.
 
@@ -23,14 +23,14 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from routelens.functions.time import utc
 from routelens.operators.ranges import aligned_range, in_range
-from routelens.operators.rollups import route_rollup, status_rollup
+from routelens.operators.rollups import route_rollup_of_shared, shared_rollup, status_rollup_of_shared
 from routelens.plans.sinks import (
+    BY_HOUR,
     PARQUET_ZSTD,
     Partitioning,
     TableFormat,
@@ -39,7 +39,7 @@ from routelens.plans.sinks import (
     replace_range,
     write_table,
 )
-from routelens.session import checkpoint_root
+from routelens.session import scratch_table
 from routelens.sources.schema import typed_access_log
 
 ROLLUP_INPUT_COLUMNS = [
@@ -86,7 +86,6 @@ def run_hourly_rollup(
     mode: str = "append",
     partitioning: Partitioning | None = None,
     route_only: bool = False,
-    materialize: str = "checkpoint",
 ) -> RunReport:
     """Run the rollup job for [range_start, range_end) and report its counts.
 
@@ -94,8 +93,6 @@ def run_hourly_rollup(
     a JDBC relation, ...); a missing column fails the run. run_time is the
     processed_at stamp of both tables (the current time when None). mode is
     'append' or 'replace'; replace swaps out the tables' rows for the range.
-    materialize is 'checkpoint' (durable, default) or 'persist' (cached,
-    recomputed from the source if an executor is lost).
     """
     if mode not in ("append", "replace"):
         raise ValueError(f"unknown write mode {mode!r}")
@@ -105,36 +102,23 @@ def run_hourly_rollup(
     start, end = utc(range_start), utc(range_end)
     stamp = utc(run_time) if run_time is not None else datetime.now(tz=start.tzinfo).replace(microsecond=0)
     sliced = in_range(typed_access_log(source), start, end).select(*ROLLUP_INPUT_COLUMNS)
-    if materialize == "checkpoint":
-        checkpoint_root(spark)
-        sliced = sliced.checkpoint(eager=True)
-    elif materialize == "persist":
-        sliced = sliced.persist(StorageLevel.MEMORY_AND_DISK)
-    else:
-        raise ValueError(f"unknown materialize mode {materialize!r}")
-    try:
-        input_rows = sliced.count()
-        def sink(table):
-            if mode == "replace":
-                kwargs = {"partitioning": partitioning} if partitioning is not None else {}
-                return lambda df: replace_range(df, table, start, end, table_format, **kwargs)
-            return lambda df: write_table(df, table, table_format, partitioning)
+    tables = [(route_table, route_rollup_of_shared)] + ([] if route_only else [(status_table, status_rollup_of_shared)])
 
+    def sink(df: DataFrame, table: str) -> None:
+        if mode == "replace":
+            replace_range(df, table, start, end, table_format, partitioning or BY_HOUR)
+        else:
+            write_table(df, table, table_format, partitioning)
+
+    with scratch_table(shared_rollup(sliced), "hourly-rollup") as shared:
+        input_rows = int(shared.agg(F.sum("requests")).first()[0] or 0)
         if input_rows == 0:
-            if mode == "replace":  # a rerun that finds nothing leaves nothing in its range
-                for table, rollup in ((route_table, route_rollup), (status_table, status_rollup)):
-                    if spark.catalog.tableExists(table) and not (route_only and table == status_table):
-                        sink(table)(rollup(sliced, processed_at=stamp))
+            for table, rollup in tables if mode == "replace" else ():
+                if spark.catalog.tableExists(table):  # a rerun that finds nothing leaves nothing in its range
+                    sink(rollup(shared, processed_at=stamp), table)
             return RunReport(start, end, 0, 0, 0, False)
-
-        route_rows = _write_counted(route_rollup(sliced, processed_at=stamp), sink(route_table))
-        status_rows = 0
-        if not route_only:
-            status_rows = _write_counted(status_rollup(sliced, processed_at=stamp), sink(status_table))
-        return RunReport(start, end, input_rows, route_rows, status_rows, True)
-    finally:
-        if materialize == "persist":
-            sliced.unpersist()
+        written = [_write_counted(rollup(shared, processed_at=stamp), lambda df: sink(df, table)) for table, rollup in tables]
+        return RunReport(start, end, input_rows, written[0], sum(written[1:]), True)
 
 
 def run_latest_hour(

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,6 +38,21 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """The rows as a table below the checkpoint root, removed at the end of the block.
+
+    They are computed once, and a lost executor can't change them."""
+    spark = df.sparkSession
+    location = fresh_location(spark, label)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    try:
+        df.write.parquet(location)
+        yield spark.read.schema(df.schema).parquet(location)
+    finally:
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def fresh_name(prefix: str) -> str:
     """A new identifier, safe to use as a namespace or table name."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

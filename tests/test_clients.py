@@ -18,11 +18,11 @@ def test_network_rollup_counts_addresses_and_bytes(spark, sf001):
     for at, address, sent in log.itertuples(index=False):
         if found := re.fullmatch(r"((\d+)\.(\d+)\.(\d+)\.)\d+(:\d+)?", address):
             cell = expected[str(at.date()), found[1] + "0/24"]
-            cell[0].add(address.split(":")[0])
+            cell[0].add(address)
             cell[1] += 1
             cell[2] += 0 if pd.isna(sent) else int(sent)
     got = {
-        (str(r.day)[:10], r.network): (r.addresses, r.requests, r.bytes_sent or 0)
+        (str(r.day_start)[:10], r.network): (r.addresses, r.requests, r.bytes_sent or 0)
         for r in client_network_rollup(spark, sf001).collect()
         if (r.network or "").endswith("/24")
     }

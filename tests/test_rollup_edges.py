@@ -1,15 +1,16 @@
 """Exact rollup results on a fixed-time edge-case log."""
 
+import glob
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from routelens.operators.rollups import route_rollup, status_rollup
+from routelens.operators.rollups import route_rollup, route_rollup_of_shared, shared_rollup, status_rollup, status_rollup_of_shared
 from routelens.plans.hourly_job import run_hourly_rollup
 from routelens.plans.sinks import BY_HOUR, ensure_namespace, validate_identifier, write_table
-from routelens.session import fresh_location, fresh_name
+from routelens.session import checkpoint_root, fresh_location, fresh_name
 from routelens.sources.schema import ACCESS_LOG_SCHEMA
 
 UTC = timezone.utc
@@ -83,6 +84,16 @@ def test_route_rollup_edges(edge_log):
         assert _aware(r.processed_at) == stamp
 
 
+def test_both_tables_follow_from_one_shared_rollup(edge_log):
+    shared, stamp = shared_rollup(in_range(edge_log)), t(11, 5)
+    for merged, direct in (
+        (route_rollup_of_shared(shared, processed_at=stamp), route_rollup(in_range(edge_log), processed_at=stamp)),
+        (status_rollup_of_shared(shared, processed_at=stamp), status_rollup(in_range(edge_log), processed_at=stamp)),
+    ):
+        assert merged.columns == direct.columns
+        assert sorted(map(str, merged.collect())) == sorted(map(str, direct.collect()))
+
+
 def test_status_rollup_edges(edge_log):
     rows = status_rollup(in_range(edge_log), processed_at=t(11, 5)).collect()
     assert {(_aware(r.window_start), r.http_route, r.status_code): r["count"] for r in rows} == EXPECTED_STATUS
@@ -95,6 +106,7 @@ def test_hourly_job_on_edges(spark, edge_log):
     assert (report.input_rows, report.route_rows, report.status_rows, report.tables_written) == (8, 5, 5, True)
     stamps = spark.table(f"{ns}.route").select("processed_at").union(spark.table(f"{ns}.status").select("processed_at"))
     assert [_aware(r[0]) for r in stamps.distinct().collect()] == [t(11, 5)]
+    assert not glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/**/hourly-rollup-*", recursive=True)
     files = [f for f in spark.table(f"{ns}.route").inputFiles()]
     assert files and all(".zstd." in f for f in files)
     meta = pq.ParquetFile(files[0].replace("file:", "")).metadata
