@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from routelens.functions.hosts import normalized_host
 from routelens.functions.requests import count_where, is_server_error
-from routelens.functions.time import FIVE_MINUTES, bucket_start, day_start, hour_start, shift, ts_lit
+from routelens.functions.time import FIVE_MINUTES, bucket_start, day_start, hour_start, shift, ts_lit, utc_date
 from routelens.sources.tables import incidents, raw_access_log, routes
 
 # The log span the catalog reports cover: 14 UTC days.
@@ -554,3 +554,52 @@ SELECT to_timestamp(b * 3600) AS window_start, http_route, latency_slo_ms, measu
     measured_6h, slow_6h, burn_6h, coalesce(burn_1h >= 14.4 AND burn_6h >= 6.0, false) AS page
 FROM x
 """
+
+
+def error_budgets(log: DataFrame, catalog: DataFrame, allowed: float = SLO_BUDGET) -> DataFrame:
+    """Per calendar month (UTC) and catalog route, the shares spent of two error budgets.
+
+    Each budget allows a share of requests to fail: those answered 5xx, of all requests,
+    and those slower than the route's latency objective, of the measured ones. A share of
+    1 means that the budget is used up. Routes without an objective have no latency budget.
+    """
+    slo, ms = F.col("latency_slo_ms"), F.col("response_time_ms")
+    month = F.trunc(utc_date("timestamp"), "month")
+    months = (
+        _timed(log)
+        .join(catalog.select("http_route", "latency_slo_ms"), "http_route")
+        .groupBy(month.alias("month"), "http_route")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            count_where(is_server_error()).alias("errors_5xx"),
+            count_where(slo.isNotNull() & ms.isNotNull()).alias("measured"),
+            count_where(ms > slo).alias("slow"),
+        )
+    )
+    return months.select(
+        F.timestamp_seconds(F.unix_date("month") * F.lit(86400).cast("long")).alias("month_start"),
+        "http_route",
+        "requests",
+        "errors_5xx",
+        (F.col("errors_5xx") / (allowed * F.col("requests"))).alias("availability_budget_spent"),
+        "measured",
+        "slow",
+        F.when(F.col("measured") > 0, F.col("slow") / (allowed * F.col("measured"))).alias("latency_budget_spent"),
+    )
+
+
+def route_error_budget_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return error_budgets(raw_access_log(spark, tables_dir), routes(spark, tables_dir))
+
+
+ROUTE_ERROR_BUDGET_MONTHLY_SQL = """
+SELECT date_trunc('month', "timestamp") AS month_start, a.http_route, count(*) AS requests,
+    count(*) FILTER (WHERE status_code BETWEEN 500 AND 599) AS errors_5xx,
+    count(*) FILTER (WHERE status_code BETWEEN 500 AND 599) / (0.01 * count(*)) AS availability_budget_spent,
+    count(response_time_ms) FILTER (WHERE latency_slo_ms IS NOT NULL) AS measured,
+    count(*) FILTER (WHERE response_time_ms > latency_slo_ms) AS slow,
+    CASE WHEN measured > 0 THEN slow / (0.01::DOUBLE * measured) END AS latency_budget_spent
+FROM access_log a JOIN routes r ON a.http_route = r.http_route
+WHERE "timestamp" IS NOT NULL
+GROUP BY ALL
+"""

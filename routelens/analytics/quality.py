@@ -102,21 +102,16 @@ def dedup(log: DataFrame) -> DataFrame:
     ingested_at (ties: smallest by the other columns in table order, nulls
     first); rows without an id are kept, exact repeats once.
 
-    One aggregation does both: rows are grouped by their request_id, or, when
-    it is null, by the whole row; each group keeps the min over a struct
-    ordered (ingested_at, other columns). Spark combines that min map-side, so
-    a request id delivered many times never gathers its copies in one place,
-    and the log is scanned once.
+    Rows with an id are grouped by it alone, and the min over a struct ordered
+    (ingested_at, other columns) is combined map-side, so a request id delivered
+    many times never gathers its copies in one place. The few rows without an id
+    are found through the scan's filter and compared as a whole.
     """
     others = [c for c in RAW_LOG_COLUMNS if c not in ("request_id", "ingested_at")]
     order = ["ingested_at", *others]
-    no_id = F.col("request_id").isNull()
-    row_keys = [F.when(no_id, F.col(c)).alias(f"_k_{c}") for c in order]
-    return (
-        log.groupBy("request_id", *row_keys)
-        .agg(F.min(F.struct(*order)).alias("w"))
-        .select(*[F.col(f"w.{c}").alias(c) for c in others], "request_id", F.col("w.ingested_at").alias("ingested_at"))
-    )
+    first = log.where("request_id is not null").groupBy("request_id").agg(F.min(F.struct(*order)).alias("w"))
+    once = first.select(*[F.col(f"w.{c}").alias(c) for c in others], "request_id", "w.ingested_at")
+    return once.unionByName(log.where("request_id is null").select(*once.columns).distinct())
 
 
 def access_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

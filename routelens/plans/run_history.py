@@ -174,6 +174,41 @@ def compact(history: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(published: DataFrame, log: DataFrame) -> DataFrame:
+    """Where a published route table and the log disagree, per (bucket, http_route, hostname).
+
+    `published` holds the rows of all runs, with run_id. Groups in which requests and
+    bytes sent agree are left out. missing_requests is negative where requests were
+    counted twice; over all rows it adds up to the log's requests less the published
+    ones. Both sides are added up in one aggregation, in which nulls are values, rather
+    than joined.
+    """
+    keys = ["window_start", "http_route", "hostname"]
+    none, zero = F.lit(None).cast("long"), F.lit(0).cast("long")
+    stored = published.select(*keys, "run_id", "request_count", "total_bytes_sent", zero.alias("log_requests"), none.alias("log_bytes_sent"))
+    logged = route_rollup(log).select(
+        *keys, none.alias("run_id"), zero.alias("request_count"), none.alias("total_bytes_sent"),
+        F.col("request_count").alias("log_requests"), F.col("total_bytes_sent").alias("log_bytes_sent"),
+    )
+    both = stored.unionByName(logged).groupBy(*keys).agg(
+        F.countDistinct("run_id").alias("runs"),
+        F.sum("request_count").alias("published_requests"),
+        F.sum("log_requests").alias("log_requests"),
+        F.coalesce(F.sum("total_bytes_sent"), zero).alias("published_bytes_sent"),
+        F.coalesce(F.sum("log_bytes_sent"), zero).alias("log_bytes_sent"),
+    )
+    missing = F.col("log_requests") - F.col("published_requests")
+    return both.where((missing != 0) | (F.col("log_bytes_sent") != F.col("published_bytes_sent"))).select(
+        *keys, "runs", "published_requests", "log_requests", missing.alias("missing_requests"), "published_bytes_sent", "log_bytes_sent"
+    )
+
+
+def published_metrics_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The route rows that all runs appended, compared with the log as it is now."""
+    log = raw_access_log(spark, tables_dir)
+    return reconcile(replay(log, job_runs(spark, tables_dir)), log)
+
+
 MISSED_LATE_ROWS_PER_RUN_SQL = """
 SELECT r.run_id, r.range_start, r.range_end,
     count(a."timestamp") FILTER (WHERE a.ingested_at < r.started_at) AS rows_seen,
@@ -236,3 +271,21 @@ FROM (SELECT *, row_number() OVER (PARTITION BY window_start, http_route, hostna
                                    ORDER BY processed_at DESC, run_id DESC) AS rn FROM h)
 WHERE rn = 1
 """
+
+PUBLISHED_METRICS_RECONCILIATION_SQL = f"""
+WITH p AS (
+  SELECT window_start, http_route, hostname, count(DISTINCT run_id) AS runs, CAST(sum(request_count) AS BIGINT) AS n,
+      CAST(coalesce(sum(total_bytes_sent), 0) AS BIGINT) AS sent
+  FROM ({RUN_HISTORY_REPLAY_SQL}) GROUP BY ALL),
+l AS (
+  SELECT to_timestamp(epoch_us("timestamp") // 300000000 * 300) AS window_start, http_route, hostname, count(*) AS n,
+      CAST(coalesce(sum(bytes_sent), 0) AS BIGINT) AS sent
+  FROM access_log WHERE "timestamp" IS NOT NULL GROUP BY ALL)
+SELECT coalesce(p.window_start, l.window_start) AS window_start, coalesce(p.http_route, l.http_route) AS http_route,
+    coalesce(p.hostname, l.hostname) AS hostname, coalesce(runs, 0) AS runs, coalesce(p.n, 0) AS published_requests,
+    coalesce(l.n, 0) AS log_requests, coalesce(l.n, 0) - coalesce(p.n, 0) AS missing_requests,
+    coalesce(p.sent, 0) AS published_bytes_sent, coalesce(l.sent, 0) AS log_bytes_sent
+FROM p FULL JOIN l ON p.window_start = l.window_start AND p.http_route IS NOT DISTINCT FROM l.http_route
+    AND p.hostname IS NOT DISTINCT FROM l.hostname
+WHERE coalesce(l.n, 0) != coalesce(p.n, 0) OR coalesce(l.sent, 0) != coalesce(p.sent, 0)
+"""
