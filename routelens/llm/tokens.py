@@ -58,9 +58,10 @@ class PrefixTrie:
     """Byte-pair encoding of many words in one depth-first walk.
 
     A token ends a prefix's encoding exactly if the rest of the prefix ends in a
-    token that stays beside it when both are encoded together. So the walk keeps
-    one state a depth, the last token, and tries the vocabulary's tokens that end
-    there. A word's own last character carries the end-of-word mark.
+    token that stays beside it when both are encoded together. So the walk keeps two
+    states a depth: the last token, and the longest end of the prefix with which a token
+    of the vocabulary begins. That end leads to just the tokens that end there. A word's
+    own last character carries the end-of-word mark.
     """
 
     def __init__(self, model: dict) -> None:
@@ -68,8 +69,12 @@ class PrefixTrie:
         self.mark = model.get("end_of_word_suffix") or ""
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.rank = {pair: i for i, pair in enumerate(merges)}
-        self.longest = max(map(len, self.ids))
+        bodies = {t.removesuffix(self.mark) if self.mark else t for t in self.ids}
+        self.begins = {body[:n] for body in bodies for n in range(len(body) + 1)}
         self.beside: dict[tuple[str, str], bool] = {}
+        #: For each such end, the tokens that end there, the longest first, with their length.
+        self.inner: dict[str, list[tuple[str, int]]] = {}
+        self.final: dict[str, list[tuple[str, int]]] = {}
 
     def merged(self, parts: list[str]) -> list[str]:
         """The parts after all merges, the lowest rank first, then from the left."""
@@ -100,40 +105,55 @@ class PrefixTrie:
             self.beside[left, right] = known
         return known
 
-    def _last_token(self, tail: str, depth: int, mark: str, last: list[str]) -> str:
-        """The token that ends the prefix of this depth, whose last characters are `tail`."""
-        for n in range(min(len(tail), depth), 0, -1):
-            token = tail[-n:] + mark
-            if token in self.ids and self.stays(last[depth - n], token):
+    def _ending(self, end: str, mark: str) -> list[tuple[str, int]]:
+        """The tokens that end a prefix, of which `end` is the longest part that begins one."""
+        return [(end[i:] + mark, len(end) - i) for i in range(len(end)) if end[i:] + mark in self.ids]
+
+    def _step(self, end: str, character: str) -> str:
+        end += character
+        while end not in self.begins:
+            end = end[1:]
+        return end
+
+    def _last(self, end: str, depth: int, last: list[str], marked: bool) -> str:
+        """The last token of the prefix of this depth."""
+        known = self.final if marked else self.inner
+        tokens = known.get(end)
+        if tokens is None:
+            tokens = known[end] = self._ending(end, self.mark if marked else "")
+        beside = self.beside
+        for token, n in tokens:
+            left = last[depth - n]
+            stays = beside.get((left, token))
+            if stays or stays is None and self.stays(left, token):
                 return token
-        raise ValueError(f"no token for {tail[-1:] + mark!r}")
+        raise ValueError(f"no token ends with {end!r}")
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        root: dict = {}
-        for i, word in enumerate(words):
-            node = root
-            for character in word[:-1]:
-                node = node.setdefault(character, {})
-            node.setdefault("", []).append((word[-1], i))
+        """The ids of each word. Words in order are the leaves of their trie, from the first
+        to the last; of the trie itself only the path to the current word is kept."""
         out: list[list[int]] = [[] for _ in words]
-        last = [""]
-        todo = [(root, "", 0)]
-        while todo:
-            node, tail, depth = todo.pop()
-            if depth:
-                del last[depth:]
-                last.append(self._last_token(tail, depth, "", last))
-            for character, child in node.items():
-                if character:
-                    todo.append((child, (tail + character)[-self.longest :], depth + 1))
-                    continue
-                for final, i in child:
-                    token = self._last_token((tail + final)[-self.longest :], depth + 1, self.mark, last)
-                    ids, at = [self.ids[token]], depth + 1 - (len(token) - len(self.mark))
-                    while at:
-                        ids.append(self.ids[last[at]])
-                        at -= len(last[at])
-                    out[i] = ids[::-1]
+        last, ends, before = [""], [""], ""
+        for i in sorted(range(len(words)), key=words.__getitem__):
+            word = words[i]
+            whole = len(word) - 1
+            shared, most = 0, min(whole, len(last) - 1)
+            while shared < most and word[shared] == before[shared]:
+                shared += 1
+            del last[shared + 1 :], ends[shared + 1 :]
+            end = ends[shared]
+            for depth in range(shared + 1, whole + 1):
+                end = self._step(end, word[depth - 1])
+                ends.append(end)
+                last.append(self._last(end, depth, last, False))
+            token = self._last(self._step(end, word[-1]), whole + 1, last, True)
+            ids, at = [self.ids[token]], whole + 1 - (len(token) - len(self.mark))
+            while at:
+                token = last[at]
+                ids.append(self.ids[token])
+                at -= len(token)
+            out[i] = ids[::-1]
+            before = word
         return out
 
 
