@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from routelens.llm.blocks import every_block
 from routelens.llm.tables import written
 
 #: Vectors and anchors in a block, and anchors that are bounded together.
@@ -162,25 +163,6 @@ def _summaries() -> Column:
     return F.arrow_udf(segments, ArrayType(DoubleType()))("vector")
 
 
-def _against_all(anchors: DataFrame, vectors: DataFrame, search, columns: str) -> DataFrame:
-    """`search` over every block of anchors with every block of vectors of their length."""
-    counts = vectors.groupBy("size").agg(F.ceil(F.count("*") / VECTORS).alias("blocks"))
-    counts = counts.join(anchors.groupBy("size").agg(F.ceil(F.count("*") / ANCHORS).alias("groups")), "size")
-    counts = written(counts, "vector-blocks")  # a row for each vector length
-
-    def part(count: str) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.col(count))
-
-    def all_parts(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-
-    left = anchors.join(counts, "size").select(*anchors.columns, part("groups").alias("anchors"), all_parts("blocks").alias("block"))
-    right = vectors.join(counts, "size").select(*vectors.columns, part("blocks").alias("block"), all_parts("groups").alias("anchors"))
-    keys = ["size", "anchors", "block"]
-    left = left.toDF(*left.columns)  # columns of its own, where both sides come from one table
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, columns)
-
-
 def _ranked(found: DataFrame, keys: list[str], score: str, vec_id: str, k: int) -> DataFrame:
     best = Window.partitionBy(*keys).orderBy(F.desc(score), vec_id)
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
@@ -196,22 +178,23 @@ def mine(vectors: DataFrame, anchors: Column, positives: int = 5, negatives: int
     `least_percent` of it."""
     sound = vectors.where("vec_id is not null and label is not null and vector is not null and size(vector) > 0")
     one = sound.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(F.struct(F.col("label").cast("long").alias("label"), "vector")).alias("v"))
-    stored = one.select("vec_id", "v.label", "v.vector", F.size("v.vector").alias("size"))
+    stored = one.select("vec_id", "v.label", "v.vector")
     stored = written(stored.select("*", _summaries().alias("segments")), "vector-summaries")
     chosen = stored.where(anchors)
-    best = _against_all(
-        chosen, stored, lambda a, b: _positives(positives, a, b), "anchor_id long, positive_id long, positive_score long"
+    best = every_block(
+        chosen, stored, lambda a, b: _positives(positives, a, b), "anchor_id long, positive_id long, positive_score long", (ANCHORS, VECTORS)
     )
     best = _ranked(best, ["anchor_id"], "positive_score", "positive_id", positives)
     listed = best.groupBy(F.col("anchor_id").alias("vec_id")).agg(
         F.collect_list(F.struct(F.col("positive_id").alias("id"), F.col("positive_score").alias("score"))).alias("positives")
     )
     chosen = written(chosen.join(listed, "vec_id"), "anchor-positives")
-    found = _against_all(
+    found = every_block(
         chosen,
         stored,
         lambda a, b: _negatives(negatives, least_percent, a, b),
         "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long",
+        (ANCHORS, VECTORS),
     )
     ranked = _ranked(found, ["anchor_id", "positive_id"], "negative_score", "negative_id", negatives)
     return ranked.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

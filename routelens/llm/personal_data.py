@@ -38,6 +38,11 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def _is_octet(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or 0) <= 255
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of every pattern match, by kind, then start."""
     found = []
@@ -51,7 +56,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
             free = m.end()
         at = text.find("@", max(at + 1, free))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")):
+        if all(map(_is_octet, m[0].split("."))):
             found.append((1, m.start(), m.end()))
     for m in _CARD.finditer(text):
         if 16 <= len(digits := re.sub("[ -]", "", m[0])) <= 19 and _luhn(digits):
@@ -68,7 +73,7 @@ def _soundness(word: str) -> int:
     with dots are an address (3 no, 4 yes); 0 for other words."""
     numbers = re.findall("[0-9]+", word)
     if word.count(".") >= 3 and len(numbers) == 4:
-        return 3 + all(len(n.lstrip("0")) < 4 and int(n) <= 255 for n in numbers)
+        return 3 + all(map(_is_octet, numbers))
     joined = "".join(numbers)
     return 1 + _luhn(joined) if 16 <= len(joined) <= 19 else 0
 

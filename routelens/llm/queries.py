@@ -10,10 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routelens.llm import licenses, lm_scoring, near_duplicates, packing, personal_data, quality, repeats, search, token_counts, tokens, url_filter
+from routelens.llm import licenses, lm_scoring, near_duplicates, packing, personal_data, quality, repeats, search, tokens, url_filter
 from routelens.llm.tables import written
 from routelens.llm.words import row_slices
-from routelens.session import fresh_location
 from routelens.sources.tables import read_table
 
 
@@ -71,15 +70,6 @@ def bpe_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select("doc_id", digest("text").alias("digest")).select("doc_id", "digest.*")
 
 
-def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), path, "byte_bpe_50k")
-    ledger = fresh_location(spark, "token-ledger")
-    token_counts.commit(token_counts.changes(None, counts), ledger, "documents")
-    return token_counts.totals(spark, ledger)
-
-
 #: Hosts and paths whose pages are taken or refused whatever their URL looks like.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 

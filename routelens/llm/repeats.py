@@ -15,7 +15,8 @@ stretches under one symbol differ are their windows compared one by one.
 
 Words are runs of characters other than space and ``\\t\\n\\v\\f\\r``. A null or empty
 text has none. Documents without an id stay whole and repeat nothing. Rows that
-repeat an id and a text are one document: they don't repeat each other.
+repeat an id and a text are one document: they don't repeat each other. Different texts
+of one id are documents of their own, in an order that depends on the texts.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ WINDOW = 20
 #: Rounds after which symbols file windows, the highest first.
 LEVELS = (5, 3, 1, 0)
 
-#: A stretch's first window and length in one number.
-_LENGTH_BITS = 20
+#: In one number: a mark of the text, a stretch's first window and its length.
+_LENGTH_BITS, _MARK_AT = 20, 48
 
 _NONE = np.iinfo(np.uint64).max
 _STRETCHES = "key long, content long, doc_id long, at long"
@@ -117,6 +118,18 @@ def _file_windows(words: Words, starts: np.ndarray, content: np.ndarray) -> np.n
     return np.where(key[starts] == _NONE, content, key[starts])
 
 
+def _text_marks(words: Words) -> np.ndarray:
+    """A number of 15 bits for each document's words, placed above a stretch's position."""
+    place = np.arange(len(words.hash)) - words.first[words.document]
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words.hash + place.astype(np.uint64)))])
+    return (mix(total[words.first[1:]] - total[words.first[:-1]]) >> np.uint64(49)).astype(np.int64) << _MARK_AT
+
+
+def _unpacked(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text marks, first windows and lengths of stretches."""
+    return at >> _MARK_AT << _MARK_AT, (at & ((1 << _MARK_AT) - 1)) >> _LENGTH_BITS, at & ((1 << _LENGTH_BITS) - 1)
+
+
 def _stretches(ids: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, ...]:
     """(key, content, doc_id, at) of stretches of windows; the documents ascend by id.
     Content 0 marks stretches that are known to repeat an earlier one here."""
@@ -130,7 +143,8 @@ def _stretches(ids: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, ...]:
     first = np.concatenate([[True], content[order][1:] != content[order][:-1]])
     earliest = np.empty(len(order), np.int64)
     earliest[order] = order[np.flatnonzero(first)][np.cumsum(first) - 1]
-    repeats = (ids[owner[earliest]] != ids[owner]) | (within[earliest] < within)
+    marks = _text_marks(words)[owner]
+    repeats = (ids[owner[earliest]] != ids[owner]) | (marks[earliest] == marks) & (within[earliest] < within)
     key = np.where(repeats, np.uint64(0), _file_windows(words, starts, content))
     breaks = (key[1:] != key[:-1]) | (starts[1:] != starts[:-1] + 1) | (owner[1:] != owner[:-1])
     begin = np.flatnonzero(np.concatenate([[True], breaks]))
@@ -143,7 +157,7 @@ def _stretches(ids: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, ...]:
     begin, length, known, most = (np.repeat(x, parts) for x in (begin, length, repeats[begin], most))
     begin, length = begin + nth * most, np.minimum(length - nth * most, most)
     whole = mix(content[begin] * np.uint64(31) + content[begin + length - 1] + length.astype(np.uint64)) | np.uint64(1)
-    at = (within[begin] << _LENGTH_BITS) | length
+    at = marks[begin] | (within[begin] << _LENGTH_BITS) | length
     own = mix(content[begin] + ids[owner[begin]].astype(np.uint64) + at.astype(np.uint64))
     keys = np.where(known, own, key[begin])
     return keys.view(np.int64), np.where(known, 0, whole).view(np.int64), ids[owner[begin]], at
@@ -173,11 +187,12 @@ def _single_windows(docs: DataFrame) -> DataFrame:
                 listed = part.column(2)
                 owner = np.repeat(np.arange(len(part)), np.asarray(pc.fill_null(pc.list_value_length(listed), 0)))
                 keys, at = (np.asarray(listed.flatten().field(i)) for i in (0, 1))
-                n = at & ((1 << _LENGTH_BITS) - 1)
-                within = np.repeat((at >> _LENGTH_BITS) - np.cumsum(n) + n, n) + np.arange(n.sum())
-                owner, keys = np.repeat(owner, n), np.repeat(keys, n)
+                mark, first, n = _unpacked(at)
+                n = np.where(_text_marks(words)[owner] == mark, n, 0)  # others are of another text of this id
+                within = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+                owner, keys, mark = np.repeat(owner, n), np.repeat(keys, n), np.repeat(mark, n)
                 place = np.searchsorted(starts, words.first[owner] + within)
-                columns = [keys, content[place].view(np.int64), np.asarray(part.column(0))[owner], (within << _LENGTH_BITS) | 1]
+                columns = [keys, content[place].view(np.int64), np.asarray(part.column(0))[owner], mark | (within << _LENGTH_BITS) | 1]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "content", "doc_id", "at"])
 
     return docs.mapInArrow(run, _STRETCHES)
@@ -211,11 +226,13 @@ def _cut(texts: pa.Array, stretches: pa.Array) -> pa.Array:
         words = split_words(texts.slice(start, end - start))
         own = stretches.slice(start, end - start)
         n = np.asarray(pc.fill_null(pc.list_value_length(own), 0))
-        at = np.asarray(own.flatten())
-        first = words.first[np.repeat(np.arange(len(n)), n)] + (at >> _LENGTH_BITS)
+        owner = np.repeat(np.arange(len(n)), n)
+        mark, first, length = (x.astype(np.int64) for x in _unpacked(np.asarray(own.flatten())))
+        mine = _text_marks(words)[owner] == mark
+        first, length = (words.first[owner] + first)[mine], length[mine]
         edges = np.zeros(len(words.hash) + 1, np.int64)
         np.add.at(edges, first, 1)
-        np.add.at(edges, first + (at & ((1 << _LENGTH_BITS) - 1)) + WINDOW - 1, -1)
+        np.add.at(edges, first + length + WINDOW - 1, -1)
         gone = np.cumsum(edges)[:-1] > 0
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
         for i, row in enumerate(range(start, end)):
@@ -238,4 +255,5 @@ def remove_repeats(docs: DataFrame, into: str = "cut") -> DataFrame:
     stretches = repeated_stretches(docs).select(F.col("doc_id").alias("stretches_of"), F.col("at").alias("stretches_at"))
     joined = docs.join(stretches, docs["doc_id"] == stretches["stretches_of"], "left")
     cut = F.arrow_udf(_cut, "kept_text string, n_words long, n_removed long")(docs["text"], stretches["stretches_at"])
-    return joined.select(*(docs[c] for c in docs.columns if c != into), cut.alias(into))
+    own = [docs["`" + c.replace("`", "``") + "`"] for c in docs.columns if c != into]
+    return joined.select(*own, cut.alias(into))

@@ -14,13 +14,13 @@ candidates, but none for a query of the same id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routelens.llm.blocks import every_block
+
 #: Vectors in a block of candidates, and queries in a block.
 CANDIDATES, QUERIES = 8192, 1024
 
@@ -33,28 +33,6 @@ def integer_vector(vector: Column, scale: int = 64) -> Column:
     return F.when(sound, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")))
 
 
-def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
-    """Rows of up to `size` ids and their vectors, in one array each."""
-
-    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, size):
-                held.append(batch.slice(start, size))
-                n += held[-1].num_rows
-                if n >= size:
-                    yield joined(held)
-                    held, n = [], 0
-        if n:
-            yield joined(held)
-
-    def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        columns = [pa.array([np.concatenate([np.asarray(c(p)) for p in parts])]) for c in (lambda p: p.column(0), lambda p: p.column(1).flatten())]
-        return pa.RecordBatch.from_arrays(columns, [f"{name}_ids", f"{name}_values"])
-
-    return vectors.mapInArrow(grouped, f"{name}_ids array<long>, {name}_values array<long>")
-
-
 def max_score(ids: np.ndarray, postings: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k best (ids, scores) of one block; postings has a row for each dimension."""
     query = query.astype(postings.dtype)
@@ -91,44 +69,33 @@ def _exact(a: np.ndarray, b: np.ndarray, dimensions: int) -> type:
     return np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
 
 
-def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            query_ids, query_values, ids, values = (np.asarray(batch.column(c)[row].values) for c in range(4))
-            queries, vectors = query_values.reshape(len(query_ids), -1), values.reshape(len(ids), -1)
-            exact = _exact(queries, vectors, vectors.shape[1])
-            postings = np.ascontiguousarray(vectors.T.astype(exact))
-            found = [max_score(ids, postings, i, q, k) for i, q in zip(query_ids, queries)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.repeat(query_ids, [len(f) for f, _ in found])),
-                    pa.array(np.concatenate([f for f, _ in found])),
-                    pa.array(np.concatenate([s for _, s in found]).astype(np.int64)),
-                ],
-                ["query_id", "vec_id", "score"],
-            )
+def _search(k: int, query_rows: pa.Table, rows: pa.Table) -> pa.Table:
+    """The k best of one block of vectors for each query of a block."""
+    found = []
+    if len(query_rows) and len(rows):
+        ids, query_ids = rows["vec_id"].to_numpy(), query_rows["vec_id"].to_numpy()
+        queries, vectors = (t["vector"].combine_chunks().flatten().to_numpy().reshape(len(t), -1) for t in (query_rows, rows))
+        postings = np.ascontiguousarray(vectors.T.astype(_exact(queries, vectors, vectors.shape[1])))
+        found = [(np.full(k, i), *max_score(ids, postings, i, q, k)) for i, q in zip(query_ids, queries)]
+        found = [(i[: len(best)], best, scores) for i, best, scores in found]
+    columns = [np.concatenate(c).astype(np.int64) for c in zip(*found)] or [np.zeros(0, np.int64)] * 3
+    return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """Each query's k best vectors: query_id, rank, vec_id and score.
 
     Both tables have vec_id and an integer `vector`; only vectors with as many
-    dimensions as the query meet it. Every block of queries meets every block of
-    vectors once, so a task holds two blocks however many rows there are.
+    dimensions as the query meet it. Of queries that share an id, the one with the
+    smallest vector counts. Every block of queries meets every block of vectors once,
+    so a task holds two blocks however many rows there are.
     """
 
     def sound(df: DataFrame) -> DataFrame:
-        return df.where("vector is not null and vec_id is not null and size(vector) > 0").select(F.col("vec_id").cast("long"), "vector")
-
-    sizes = [r[0] for r in sound(queries).select(F.size("vector")).distinct().limit(1000).collect()]
-    merged = None
-    for size in sizes:
-        alike = [sound(df).where(F.size("vector") == size) for df in (queries, vectors)]
-        pairs = _blocks(alike[0], QUERIES, "query").hint("shuffle_replicate_nl").crossJoin(_blocks(alike[1], CANDIDATES, "other"))
-        found = pairs.mapInArrow(lambda b: _search(b, k), MATCHES)
-        merged = found if merged is None else merged.unionByName(found)
-    if merged is None:
-        merged = vectors.sparkSession.createDataFrame([], MATCHES)
+        return df.where("vector is not null and vec_id is not null and size(vector) > 0").select(F.col("vec_id").cast("long").alias("vec_id"), "vector")
+
+    asked = sound(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    found = every_block(asked, sound(vectors), lambda a, b: _search(k, a, b), MATCHES, (QUERIES, CANDIDATES))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = merged.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -67,7 +67,7 @@ def commit(signed_rows: DataFrame, ledger: str, batch: str) -> bool:
     if batch in _finished(signed_rows.sparkSession, ledger):
         return False
     summed = signed_rows.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-    summed.where("documents != 0 or tokens != 0").coalesce(1).write.parquet(f"{ledger}/{batch}/{uuid.uuid4().hex}")
+    summed.where("documents != 0 or tokens != 0").write.parquet(f"{ledger}/{batch}/{uuid.uuid4().hex}")
     return True
 
 

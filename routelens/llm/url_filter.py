@@ -20,9 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters of context, and the least share of all counted sequences that one
-#: must have to be kept: at most ORDER / LEAST_SHARE sequences are.
-ORDER, LEAST_SHARE = 5, 2e-6
+from routelens.llm.tables import written
+
+#: Characters of context, and how often a sequence must occur to be kept.
+ORDER, LEAST_COUNT = 5, 2
+
+#: Distinct labelled URLs to learn from at most.
+LABELLED = 50_000
 STEPS = 400
 
 _ABC = "abcdefghijklmnopqrstuvwxyz"
@@ -93,13 +97,15 @@ class UrlModel:
         return self.score(url) >= self.threshold
 
 
-def fit_url_model(labelled: DataFrame) -> UrlModel:
+def fit_url_model(labelled: DataFrame, most: int = LABELLED) -> UrlModel:
     """Learn from URLs (`url`) labelled `accepted` true or false.
 
-    All of them are counted by Spark. The sequences kept are bounded in number by
-    their least share, so the model that tasks receive doesn't grow with the data.
+    Each distinct URL counts once. Of more than `most`, those with the least hashes are
+    taken, a sample that doesn't depend on how often or in which order URLs come. So the
+    model that tasks receive stays small, and is the same for a table and copies of it.
     """
-    labelled = labelled.where("url is not null and accepted is not null").select("url", "accepted")
+    labelled = labelled.where("url is not null and accepted is not null").select("url", "accepted").distinct()
+    labelled = written(labelled.orderBy(F.xxhash64("url", F.lit("sample")), "url", "accepted").limit(most), "labelled-urls")
     text = F.concat(F.lit("\x02" * ORDER), "url", F.lit("\x03"))
     at = F.explode(F.sequence(F.lit(ORDER + 1), F.length("text")))
     positions = labelled.where(_learnt(F.col("url"))).select(text.alias("text"), "accepted").select("text", "accepted", at.alias("at"))
@@ -114,8 +120,7 @@ def fit_url_model(labelled: DataFrame) -> UrlModel:
         .groupBy("sequence")
         .agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad"))
     )
-    seen = positions.count()
-    kept = counted.where((F.col("good") + F.col("bad")) >= max(2, LEAST_SHARE * seen)).toArrow().to_pydict()
+    kept = counted.where((F.col("good") + F.col("bad")) >= LEAST_COUNT).toArrow().to_pydict()
     counts = dict(zip(kept["sequence"], zip(kept["good"], kept["bad"])))
     model = UrlModel(counts, max(2, sum(len(s) == 1 and s != "\x00" for s in counts)))
 

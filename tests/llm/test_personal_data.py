@@ -75,3 +75,9 @@ def test_redaction(spark, trained):
 def test_untrained_field_finds_the_patterns(spark):
     field = personal_data.fit_field(documents(spark, []))
     assert [f[:3] for f in personal_data.find_spans("a@b.org", field)] == [(0, 0, 7)]
+
+
+def test_addresses_with_thousands_of_leading_zeros():
+    text = "0" * 5000 + "1.2.3.4 and " + "0" * 5000 + "999.2.3.4"
+    assert personal_data.pattern_spans(text) == [(1, 0, 5007)]
+    assert len(personal_data.marked_words(text).spans) == 2

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from routelens.llm import repeats
 from tests.llm.plain import documents, words
 
@@ -59,3 +61,20 @@ def test_repeats_of_over_a_million_windows(spark):
     got = {r.doc_id: r.cut for r in repeats.remove_repeats(documents(spark, rows)).collect()}
     assert (got[1].n_words, got[1].n_removed, got[1].kept_text) == (1_200_000, 1_199_999, "a")
     assert (got[2].n_words, got[2].n_removed, got[2].kept_text) == (1_200_000, 1_199_970, line)
+
+
+def test_different_texts_of_one_id(spark):
+    passage = " ".join(f"p{i}" for i in range(25))
+    texts = ["a b " + passage, "c " * 3 + passage + " d", "short"]
+    for rows in ([(7, t) for t in texts], [(7, t) for t in texts] + [(8, passage)] + [(7, texts[0])]):
+        got = [(r.text, r.cut.n_removed) for r in repeats.remove_repeats(documents(spark, rows)).collect()]
+        removed = dict(got)
+        assert len(got) == len(rows) and len(set(got)) == len({t for _, t in rows})
+        # The passage stays in one of the two texts and goes from all others.
+        assert sorted([removed[texts[0]], removed[texts[1]]]) == [0, 25] and removed["short"] == 0
+        assert removed.get(passage, 25) == 25
+
+
+def test_columns_with_odd_names(spark):
+    docs = documents(spark, [(1, "x")]).withColumns({"a.b": F.lit(1), "Cut": F.lit(2), "`": F.lit(3)})
+    assert repeats.remove_repeats(docs, "cut_").columns == [*docs.columns, "cut_"]

@@ -36,3 +36,14 @@ def test_blocks_are_searched_separately_and_merged(spark, monkeypatch):
     for q in range(100):
         scores = sorted((-(q % 11) * (i % 11) - (-q % 7) * (-i % 7), i) for i in range(100) if i != q)
         assert [got[q, k + 1] for k in range(5)] == [(i, -s) for s, i in scores[:5]]
+
+
+def test_many_vector_lengths_and_repeated_queries(spark):
+    rows = [(2 * n + i, [n] * n) for n in range(1, 1100) for i in (0, 1)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = {r.query_id: (r.vec_id, r["rank"]) for r in search.top_k(table, table).collect()}
+    assert found == {i: (i ^ 1, 1) for i, _ in rows}
+    small = spark.createDataFrame([(i, [i, 1]) for i in range(9)], "vec_id long, vector array<long>")
+    asked = small.where("vec_id = 3")
+    got = search.top_k(small, asked.union(asked).union(asked), 5).collect()
+    assert [(r["rank"], r.vec_id) for r in got] == [(1, 8), (2, 7), (3, 6), (4, 5), (5, 4)]

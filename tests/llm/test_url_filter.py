@@ -1,3 +1,4 @@
+import math
 import random
 
 import pyspark.sql.functions as F
@@ -50,3 +51,39 @@ def test_held_out_urls_are_told_apart(spark):
 def test_without_labels(spark):
     model = url_filter.fit_url_model(spark.createDataFrame([], "url string, accepted boolean"))
     assert model.ratio("http://a.example/") == 0.0
+
+
+def test_copies_of_a_table_teach_the_same(spark):
+    table = spark.createDataFrame(made_up_urls(random.Random(5), 300), "url string, accepted boolean")
+    ten = table.crossJoin(spark.range(10)).drop("id").repartition(7)
+    for most in (url_filter.LABELLED, 100):
+        assert url_filter.fit_url_model(table, most) == url_filter.fit_url_model(ten, most)
+
+
+def test_ratio_equals_counting_by_hand(spark):
+    """With each context's counts found by looking through all URLs again."""
+    rows = made_up_urls(random.Random(6), 40)
+    model = url_filter.fit_url_model(spark.createDataFrame(rows, "url string, accepted boolean"))
+    learnt = spark.createDataFrame(rows, "url string, accepted boolean").distinct().where(url_filter._learnt(F.col("url"))).collect()
+    texts = [("\x02" * url_filter.ORDER + r.url + "\x03", r.accepted) for r in learnt]
+
+    def count(part, followed, accepted):
+        ends = len(part) - followed
+        return sum(
+            t[i - ends : i - ends + len(part)] == part for t, a in texts if a == accepted for i in range(url_filter.ORDER, len(t))
+        )
+
+    def share(text, i, accepted):
+        p = 1 / model.characters
+        for n in range(url_filter.ORDER + 1):
+            context, longer = text[i - n : i], text[i - n : i + 1]
+            if count(context, 0, True) + count(context, 0, False) < url_filter.LEAST_COUNT:
+                break
+            known = count(longer, 1, True) + count(longer, 1, False) >= url_filter.LEAST_COUNT
+            p = ((count(longer, 1, accepted) if known else 0) + 2 * p) / (count(context, 0, accepted) + 2)
+        return p
+
+    for url in ("https://site1.example/river-music", "p?sid=12", "~"):
+        text = "\x02" * url_filter.ORDER + url + "\x03"
+        by_hand = sum(math.log(share(text, i, True) / share(text, i, False)) for i in range(url_filter.ORDER, len(text)))
+        assert math.isclose(model.ratio(url), by_hand / (len(url) + 1), abs_tol=1e-9)
