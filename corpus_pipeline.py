@@ -32,19 +32,28 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, by five-word shingles."""
-    groups = near_duplicates.groups(docs)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, by five-word shingles.
+
+    Of rows that repeat an id and a text one stays. Where an id has several texts, it
+    can't say which of them belongs to a group, so each of these texts stays."""
+    text = F.xxhash64("text")
+    of_id = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("of_id"))
+    again = written(of_id.agg(F.count("*").alias("rows"), (F.min(text) != F.max(text)).alias("vague")).where("rows > 1"), "repeated-ids")
+    same = docs["doc_id"] == F.col("of_id")
+    docs = docs.join(again, same, "left_anti").union(docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    extra = near_duplicates.groups(docs).where("not kept").select(F.col("doc_id").alias("of_id"))
+    extra = extra.join(again.where("vague"), "of_id", "left_anti")
+    return docs.join(extra, docs["doc_id"] == extra["of_id"], "left_anti")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that start earlier; others keep their layout."""
     cut = "cut"
-    while cut in docs.columns:
+    while cut in map(str.lower, docs.columns):
         cut += "_"
     done = repeats.remove_repeats(docs, cut)
     text = F.when(done[cut]["n_removed"] > 0, done[cut]["kept_text"]).otherwise(done["text"])
-    return _with_text(done, text).select(*docs.columns)
+    return _with_text(done, text).drop(cut)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
