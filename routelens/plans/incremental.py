@@ -6,8 +6,9 @@ rows that had arrived by c, and merges them into the route table by key;
 other rows stay. Late rows therefore correct the buckets they belong to, and
 a rerun never appends a duplicate key.
 
-Only the UTC days holding touched buckets are read for the recomputation, so
-a run's cost follows the new rows' spread in event time, not the log's size.
+Only the hours that hold touched buckets are read for the recomputation, and only
+the days that hold them are replaced in the table, so a run's cost follows the new
+rows' spread in event time, not the log's size.
 
 Progress is a small table of processed cutoffs. A run records its cutoff
 only after its merge has been written; a run that stopped half-way is simply
@@ -24,22 +25,35 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from routelens.functions.time import FIVE_MINUTES, bucket_start, ts_lit, utc, utc_date
+from routelens.functions.time import FIVE_MINUTES, bucket_start, hour_start, ts_lit, utc
 from routelens.operators.rollups import ROUTE_METRICS_COLUMNS, route_rollup
-from routelens.streaming.upsert import merge_into_path, path_exists, read_merged
+from routelens.plans.sinks import merge_rows
+from routelens.session import path_exists, scratch_table
 
 KEYS = ["window_start", "http_route", "hostname"]
 _PROGRESS = T.StructType([T.StructField("cutoff", T.TimestampType()), T.StructField("written_at", T.TimestampType())])
 
 
+def _within(hours: list[datetime]) -> Column:
+    """Whether the timestamp lies in one of the ascending hours, as few ranges that scans can skip by."""
+    ranges: list[list[datetime]] = []
+    for h in hours:
+        if ranges and ranges[-1][1] == h:
+            ranges[-1][1] = h + timedelta(hours=1)
+        else:
+            ranges.append([h, h + timedelta(hours=1)])
+    at = F.col("timestamp")
+    return reduce(lambda a, b: a | b, [(at >= ts_lit(start)) & (at < ts_lit(end)) for start, end in ranges])
+
+
 class IncrementalRouteRollup:
-    def __init__(self, spark: SparkSession, table_path: str, progress_path: str, width: int = FIVE_MINUTES):
+    def __init__(self, spark: SparkSession, table_name: str, progress_path: str, width: int = FIVE_MINUTES):
         self.spark = spark
-        self.table_path = table_path
+        self.table_name = table_name
         self.progress_path = progress_path
         self.width = width
 
@@ -54,7 +68,7 @@ class IncrementalRouteRollup:
         self.spark.createDataFrame([(utc(cutoff), now)], _PROGRESS).write.mode("append").parquet(self.progress_path)
 
     def run(self, log: DataFrame, cutoff: datetime) -> int:
-        """Process rows arrived in (last cutoff, cutoff]; returns groups merged."""
+        """Process rows arrived in (last cutoff, cutoff]; returns the number of hours touched."""
         cutoff = utc(cutoff)
         last = self.last_cutoff()
         if last is not None and cutoff <= last:
@@ -64,34 +78,27 @@ class IncrementalRouteRollup:
         touched = new.groupBy(
             bucket_start("timestamp", self.width).alias("window_start"), "http_route", "hostname"
         ).agg(F.max("ingested_at").alias("arrived"))
-        days = [r[0] for r in touched.select(utc_date("window_start")).distinct().collect()]
-        if days:
-            in_days = reduce(
-                lambda a, b: a | b,
-                [
-                    (F.col("timestamp") >= ts_lit(datetime(d.year, d.month, d.day, tzinfo=cutoff.tzinfo)))
-                    & (F.col("timestamp") < ts_lit(datetime(d.year, d.month, d.day, tzinfo=cutoff.tzinfo) + timedelta(days=1)))
-                    for d in days
-                ],
-            )
-            rolled = route_rollup(arrived.where(in_days), self.width, processed_at=cutoff).alias("r")
-            t = touched.alias("t")
-            cond = reduce(lambda a, b: a & b, [F.col(f"r.{k}").eqNullSafe(F.col(f"t.{k}")) for k in KEYS])
-            # The hourly run that would have met the group's last row.
-            hour = F.timestamp_seconds(F.ceil(F.unix_micros("t.arrived") / F.lit(3_600_000_000)) * 3600)
-            pending = ts_lit(cutoff if last is None else last + timedelta(hours=1))
-            stamp = F.least(ts_lit(cutoff), F.greatest(hour, pending)).alias("processed_at")
-            columns = [stamp if c == "processed_at" else F.col(f"r.{c}") for c in rolled.columns]
-            merge_into_path(rolled.join(t, cond).select(*columns), self.table_path, int(cutoff.timestamp()))
+        with scratch_table(touched, "touched-groups") as groups:
+            hours = [utc(r[0]) for r in groups.select(hour_start("window_start").alias("h")).distinct().sort("h").collect()]
+            if hours:
+                rolled = route_rollup(arrived.where(_within(hours)), self.width, processed_at=cutoff).alias("r")
+                t = groups.alias("t")
+                cond = reduce(lambda a, b: a & b, [F.col(f"r.{k}").eqNullSafe(F.col(f"t.{k}")) for k in KEYS])
+                # The hourly run that would have met the group's last row.
+                hour = F.timestamp_seconds(F.ceil(F.unix_micros("t.arrived") / F.lit(3_600_000_000)) * 3600)
+                pending = ts_lit(cutoff if last is None else last + timedelta(hours=1))
+                stamp = F.least(ts_lit(cutoff), F.greatest(hour, pending)).alias("processed_at")
+                columns = [stamp if c == "processed_at" else F.col(f"r.{c}") for c in rolled.columns]
+                merge_rows(rolled.join(t, cond).select(*columns), self.table_name, KEYS)
         self._record(cutoff)
-        return len(days)
+        return len(hours)
 
     def catch_up(self, log: DataFrame, until: datetime) -> None:
         """Process every pending cutoff up to `until` in one run."""
         self.run(log, until)
 
     def table(self) -> DataFrame:
-        return read_merged(self.spark, self.table_path, KEYS, ROUTE_METRICS_COLUMNS)
+        return self.spark.table(self.table_name).select(*ROUTE_METRICS_COLUMNS)
 
 
 def hourly_cutoffs(first: datetime, last: datetime) -> list[datetime]:

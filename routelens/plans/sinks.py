@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routelens.functions.time import ONE_DAY, ONE_HOUR, ts_lit, utc, utc_date
+from routelens.session import scratch_table
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -223,6 +224,27 @@ def replace_partitions(
     return "replaced"
 
 
+def merge_rows(
+    df: DataFrame, table: str, keys: list[str], fmt: TableFormat = PARQUET_ZSTD, partitioning: Partitioning = BY_DAY
+) -> str:
+    """Put df's rows in the place of the table's rows with the same keys, and add the others.
+
+    Nulls are values of a key, and window_start must be part of it. df is evaluated once.
+    Only partitions it has rows for are read and replaced, so each key is stored once, and a
+    merge that fails or runs again does no harm. A missing table is created from df."""
+    spark = df.sparkSession
+    with scratch_table(_with_partition(df, partitioning), "merge") as changed:
+        if not spark.catalog.tableExists(table):
+            return write_table(changed, table, fmt, partitioning)
+        values = [r[0] for r in changed.select(partitioning.column).distinct().collect()]
+        if not values:
+            return "unchanged"
+        stored = spark.table(table).where(F.col(partitioning.column).isin(values)).select(*changed.columns)
+        both = stored.withColumn("_order", F.lit(0)).union(changed.withColumn("_order", F.lit(1)))
+        latest = both.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(F.max_by(F.struct(*changed.columns), "_order").alias("row"))
+        return replace_partitions(latest.select("row.*"), table, values, fmt, partitioning)
+
+
 def _location(spark: SparkSession, table: str) -> str:
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
     location = described["data_type"].rstrip("/")

@@ -329,10 +329,10 @@ def incremental_route_rollup_upsert(
     from routelens.plans.incremental import IncrementalRouteRollup, hourly_cutoffs
 
     log = raw_access_log(spark, tables_dir)
-    job = IncrementalRouteRollup(spark, fresh_location(spark, "incremental-routes"), fresh_location(spark, "progress"))
+    job = IncrementalRouteRollup(spark, Catalog(spark).table("route_metrics"), fresh_location(spark, "progress"))
     for cutoff in hourly_cutoffs(first_cutoff, last_cutoff)[:hourly_runs_before_stop]:
         job.run(log, cutoff)
-    resumed = IncrementalRouteRollup(spark, job.table_path, job.progress_path)
+    resumed = IncrementalRouteRollup(spark, job.table_name, job.progress_path)
     resumed.catch_up(log, last_cutoff)
     return resumed.table()
 

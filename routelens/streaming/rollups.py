@@ -3,8 +3,8 @@
 * ``start_route_metrics_upsert`` / ``start_status_metrics_upsert``: the
   route and status rollups kept current as rows arrive, however late. The
   aggregation runs in update mode with no watermark, so no row is dropped;
-  each micro-batch's changed groups are merged into a date-partitioned table;
-  read it with `upsert.read_merged`.
+  each micro-batch's changed groups take the place of their old rows in a
+  day-partitioned catalog table, which holds every group once.
   Group state lives in the checkpointed state store (RocksDB when
   configured), so a restart resumes without loss or double counting.
 * ``start_error_alerts``: per (5-minute bucket, route) request and 5xx
@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from routelens.functions.requests import count_where, is_server_error
 from routelens.functions.time import FIVE_MINUTES, bucket_start, shift
 from routelens.operators.rollups import route_measures
-from routelens.streaming.upsert import merge_into_path, read_merged
+from routelens.plans.sinks import merge_rows
 
 ROUTE_KEYS = ["window_start", "http_route", "hostname"]
 STATUS_KEYS = ["window_start", "http_route", "status_code"]
@@ -66,11 +66,11 @@ def status_metrics_updates(stream: DataFrame, width: int = FIVE_MINUTES) -> Data
     return agg.withColumn("window_end", shift("window_start", width)).select(*STREAM_STATUS_COLUMNS)
 
 
-def _start_upsert(updates: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def _start_upsert(updates: DataFrame, table: str, keys: list[str], checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: merge_into_path(batch, path, batch_id))
+        .foreachBatch(lambda batch, batch_id: merge_rows(batch, table, keys))
     )
     if trigger:
         writer = writer.trigger(**trigger)
@@ -78,17 +78,17 @@ def _start_upsert(updates: DataFrame, path: str, checkpoint: str, trigger: dict
 
 
 def start_route_metrics_upsert(
-    stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the route rollup table at path current from a log stream."""
-    return _start_upsert(route_metrics_updates(stream), path, checkpoint, trigger)
+    """Keep the route rollup table current from a log stream."""
+    return _start_upsert(route_metrics_updates(stream), table, ROUTE_KEYS, checkpoint, trigger)
 
 
 def start_status_metrics_upsert(
-    stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the status rollup table at path current from a log stream."""
-    return _start_upsert(status_metrics_updates(stream), path, checkpoint, trigger)
+    """Keep the status rollup table current from a log stream."""
+    return _start_upsert(status_metrics_updates(stream), table, STATUS_KEYS, checkpoint, trigger)
 
 
 def error_alert_updates(
@@ -114,19 +114,18 @@ def error_alert_updates(
 
 def start_error_alerts(
     stream: DataFrame,
-    path: str,
+    table: str,
     checkpoint: str,
     min_requests: int = 50,
     min_share: float = 0.2,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep the alert table at path current; read alerts with `current_alerts`."""
-    return _start_upsert(error_alert_updates(stream, min_requests, min_share), path, checkpoint, trigger)
+    """Keep the alert table current; read alerts with `current_alerts`."""
+    return _start_upsert(error_alert_updates(stream, min_requests, min_share), table, ALERT_KEYS, checkpoint, trigger)
 
 
-def current_alerts(spark: SparkSession, path: str) -> DataFrame:
-    table = read_merged(spark, path, ALERT_KEYS, [*ALERT_COLUMNS, "alerting"])
-    return table.where(F.col("alerting")).select(*ALERT_COLUMNS)
+def current_alerts(spark: SparkSession, table: str) -> DataFrame:
+    return spark.table(table).where("alerting").select(*ALERT_COLUMNS)
 
 
 def watermarked_route_metrics(stream: DataFrame, delay: str = "10 minutes", width: int = FIVE_MINUTES) -> DataFrame:
