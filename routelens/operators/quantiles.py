@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routelens.session import fresh_location
+
 #: The approximate percentiles are off by at most one rank in this many.
 ACCURACY = 10_000
 
@@ -39,12 +41,16 @@ def nearest_rank(
     Groups whose values are all null still appear (with a zero count).
     """
     v, margin = F.col(value), 3 / ACCURACY
-    brackets = []
-    for i, q in enumerate(quantiles.values()):
-        low = F.percentile_approx(v, q - margin, ACCURACY) if q > margin else F.min(v)
-        high = F.percentile_approx(v, q + margin, ACCURACY) if q + margin < 1 else F.max(v)
-        brackets += [low.alias(f"_low{i}"), high.alias(f"_high{i}")]
-    groups = df.groupBy(*keys).agg(F.count(v).alias("_n"), *brackets)
+    ends = [min(max(q + side, 0.0), 1.0) for q in quantiles.values() for side in (-margin, margin)]
+    near = F.percentile_approx(v, F.array(*map(F.lit, ends)), ACCURACY)
+    groups = df.groupBy(*keys).agg(F.count(v).alias("_n"), F.min(v).alias("_least"), F.max(v).alias("_most"), near.alias("_near"))
+    edges = [F.col("_least") if end == 0 else F.col("_most") if end == 1 else F.col("_near")[i] for i, end in enumerate(ends)]
+    brackets = [e.alias(f"_{('low', 'high')[i % 2]}{i // 2}") for i, e in enumerate(edges)]
+    # As a table, so that the log is read for them once and Spark sees how few they are.
+    groups = groups.select(*keys, "_n", *brackets)
+    location = fresh_location(df.sparkSession, "quantile-brackets")
+    groups.write.parquet(location)
+    groups = df.sparkSession.read.schema(groups.schema).parquet(location)
 
     def same(left: str, right: str):
         return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
