@@ -17,8 +17,6 @@ go to the smaller id. Scores must fit 53 bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
