@@ -223,7 +223,10 @@ def incident_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labeled_buckets(log: DataFrame, incident_list: DataFrame, width: int = FIVE_MINUTES) -> DataFrame:
     """Per (5-minute bucket, route): traffic features and whether an incident
-    on the route overlapped the bucket (label 1) or not (label 0)."""
+    on the route overlapped the bucket (label 1) or not (label 0).
+
+    A bucket that several incidents overlap is repeated by the join and then joined up
+    again; both groupings share one shuffle, as long as the incidents can be broadcast."""
     buckets = (
         log.where(F.col("timestamp").isNotNull() & F.col("http_route").isNotNull())
         .groupBy(bucket_start("timestamp", width).alias("window_start"), "http_route")
@@ -234,24 +237,14 @@ def labeled_buckets(log: DataFrame, incident_list: DataFrame, width: int = FIVE_
             F.max("response_time_ms").alias("max_response_time_ms"),
         )
     )
-    inc = incident_list.select("http_route", "opened_at", "resolved_at")
-    b, i = buckets.alias("b"), inc.alias("i")
-    overlapping = b.join(
-        i,
+    b, i = buckets.alias("b"), incident_list.select("http_route", "opened_at", "resolved_at").alias("i")
+    overlap = (
         (F.col("b.http_route") == F.col("i.http_route"))
         & (F.col("i.opened_at") < shift(F.col("b.window_start"), width))
-        & (F.col("i.resolved_at").isNull() | (F.col("i.resolved_at") > F.col("b.window_start"))),
-        "left_semi",
-    ).select("window_start", "http_route", F.lit(1).alias("label"))
-    return buckets.join(overlapping, ["window_start", "http_route"], "left").select(
-        "window_start",
-        "http_route",
-        "requests",
-        "errors_5xx",
-        "avg_response_time_ms",
-        "max_response_time_ms",
-        F.coalesce(F.col("label"), F.lit(0)).cast("int").alias("label"),
+        & (F.col("i.resolved_at").isNull() | (F.col("i.resolved_at") > F.col("b.window_start")))
     )
+    labelled = b.join(i, overlap, "left").groupBy(*[F.col(f"b.{c}") for c in buckets.columns])
+    return labelled.agg((F.count("i.opened_at") > 0).cast("int").alias("label"))
 
 
 def incident_labeled_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:

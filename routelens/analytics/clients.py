@@ -94,7 +94,8 @@ def heavy_hitters(log: DataFrame, share: float = 0.01) -> DataFrame:
     Counts are exact: a partial aggregation in each map task collapses an
     address's rows before the shuffle, so memory per task is bounded by the
     distinct addresses it sees and the shuffle by one row per address and
-    task. The hour total (null addresses included) comes from the same pass.
+    task. The hour total (null addresses included) comes from the same counts: both
+    sides of the join read one shuffle.
     """
     per_addr = (
         _timed(log)
@@ -102,10 +103,11 @@ def heavy_hitters(log: DataFrame, share: float = 0.01) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("requests_est"))
     )
     totals = per_addr.groupBy("window_start").agg(F.sum("requests_est").alias("hour_total"))
+    # A filter on the address alone would move below one side's counts and make them differ.
+    known = F.when(F.col("remote_addr").isNotNull(), F.col("requests_est"))
     return (
-        per_addr.where(F.col("remote_addr").isNotNull())
-        .join(totals, "window_start")
-        .where(F.col("requests_est") >= F.lit(share) * F.col("hour_total"))
+        per_addr.join(totals, "window_start")
+        .where(known >= F.lit(share) * F.col("hour_total"))
         .select("window_start", "remote_addr", "requests_est")
     )
 

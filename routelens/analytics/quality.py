@@ -43,22 +43,17 @@ def _rule_conditions() -> dict:
 
 
 def validation_report(log: DataFrame) -> DataFrame:
-    """Rows breaking each rule, with the share of all rows, in one pass.
+    """Rows breaking each rule, with the share of all rows.
 
-    The log is aggregated once by request_id, carrying partial counts of every
-    row-level rule; the global totals and the repeated-id rule are then summed
-    from that result. Null request ids form one group, collapsed map-side.
+    The rules about single rows are counted where the rows are read. Only the
+    request ids are shuffled, to count the rows of those that occur again.
     """
     conds = _rule_conditions()
-    per_id = log.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("n"), *[count_where(c).alias(name) for name, c in conds.items()]
-    )
-    repeated = F.when(F.col("request_id").isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0)
-    totals = per_id.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
-        *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in conds],
-        F.coalesce(F.sum(repeated), F.lit(0)).cast("bigint").alias("repeated_request_id"),
-    )
+    by_row = log.agg(F.count(F.lit(1)).alias("total_rows"), *[count_where(c).alias(name) for name, c in conds.items()])
+    per_id = log.where("request_id is not null").groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
+    by_id = per_id.where("n > 1").agg(F.sum("n").alias("repeated_request_id"))
+    both = by_row.unionByName(by_id, allowMissingColumns=True)
+    totals = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in both.columns])
     stack = ", ".join(f"'{r}', `{r}`" for r in VALIDATION_RULES)
     return totals.select(
         F.expr(f"stack({len(VALIDATION_RULES)}, {stack})").alias("rule", "violations"), "total_rows"

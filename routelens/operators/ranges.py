@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routelens.functions.time import ts_lit, utc
@@ -23,6 +24,21 @@ def in_range(log: DataFrame, start: datetime, end: datetime, column: str = "time
     return log.where((c >= ts_lit(start)) & (c < ts_lit(end)))
 
 
+def within_hours(hours: list[datetime], column: str = "timestamp") -> Column:
+    """Whether the column lies in one of the ascending hours.
+
+    Hours that follow each other become one range of literals, so that the scan can
+    skip what lies outside. No hours match nothing."""
+    ranges: list[list[datetime]] = []
+    for h in map(utc, hours):
+        if ranges and ranges[-1][1] == h:
+            ranges[-1][1] = h + timedelta(hours=1)
+        else:
+            ranges.append([h, h + timedelta(hours=1)])
+    at = F.col(column)
+    return reduce(lambda a, b: a | b, [(at >= ts_lit(start)) & (at < ts_lit(end)) for start, end in ranges], F.lit(False))
+
+
 def trailing_range(run_end: datetime, length: timedelta = timedelta(hours=1)) -> tuple[datetime, datetime]:
     """The range of length ending at run_end cut to whole seconds."""
     end = utc(run_end).replace(microsecond=0)

@@ -25,11 +25,12 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routelens.functions.time import FIVE_MINUTES, bucket_start, hour_start, ts_lit, utc
+from routelens.operators.ranges import within_hours
 from routelens.operators.rollups import ROUTE_METRICS_COLUMNS, route_rollup
 from routelens.plans.sinks import merge_rows
 from routelens.session import path_exists, scratch_table
@@ -38,18 +39,6 @@ KEYS = ["window_start", "http_route", "hostname"]
 _PROGRESS = T.StructType([T.StructField("cutoff", T.TimestampType()), T.StructField("written_at", T.TimestampType())])
 
 
-def _within(hours: list[datetime]) -> Column:
-    """Whether the timestamp lies in one of the ascending hours, as few ranges that scans can skip by."""
-    ranges: list[list[datetime]] = []
-    for h in hours:
-        if ranges and ranges[-1][1] == h:
-            ranges[-1][1] = h + timedelta(hours=1)
-        else:
-            ranges.append([h, h + timedelta(hours=1)])
-    at = F.col("timestamp")
-    return reduce(lambda a, b: a | b, [(at >= ts_lit(start)) & (at < ts_lit(end)) for start, end in ranges])
-
-
 class IncrementalRouteRollup:
     def __init__(self, spark: SparkSession, table_name: str, progress_path: str, width: int = FIVE_MINUTES):
         self.spark = spark
@@ -81,7 +70,7 @@ class IncrementalRouteRollup:
         with scratch_table(touched, "touched-groups") as groups:
             hours = [utc(r[0]) for r in groups.select(hour_start("window_start").alias("h")).distinct().sort("h").collect()]
             if hours:
-                rolled = route_rollup(arrived.where(_within(hours)), self.width, processed_at=cutoff).alias("r")
+                rolled = route_rollup(arrived.where(within_hours(hours)), self.width, processed_at=cutoff).alias("r")
                 t = groups.alias("t")
                 cond = reduce(lambda a, b: a & b, [F.col(f"r.{k}").eqNullSafe(F.col(f"t.{k}")) for k in KEYS])
                 # The hourly run that would have met the group's last row.

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routelens.functions.time import FIVE_MINUTES, utc
-from routelens.operators.ranges import in_range, trailing_range
-from routelens.operators.rollups import ROUTE_METRICS_COLUMNS, route_rollup
-from routelens.plans.hourly_job import RunReport, run_hourly_rollup
+from routelens.operators.ranges import in_range, trailing_range, within_hours
+from routelens.operators.rollups import ROUTE_METRICS_COLUMNS, route_rollup, route_rollup_of_shared, shared_rollup, status_rollup_of_shared
+from routelens.plans.hourly_job import ROLLUP_INPUT_COLUMNS, RunReport, run_hourly_rollup
 from routelens.plans.run_history import backfill_hours, compact, replay
 from routelens.plans.sinks import (
     BY_DAY,
@@ -29,7 +29,7 @@ from routelens.plans.sinks import (
     rewrite_table,
     write_table,
 )
-from routelens.session import fresh_location, fresh_name
+from routelens.session import fresh_location, fresh_name, scratch_table
 from routelens.sources.schema import ACCESS_LOG_COLUMNS, JOB_RUNS_SCHEMA
 from routelens.sources.tables import access_log, job_runs, raw_access_log
 
@@ -200,24 +200,19 @@ def run_backfill(
 ) -> int:
     """Rerun the rollups for every planned hour except those still running.
 
-    All hours are recomputed in one pass: the log is filtered to the planned
-    hours, rolled up, and each table's hour partitions are replaced in one
-    dynamic overwrite. Each rerun hour is then recorded in the run history.
+    All hours are recomputed in one pass: only the planned hours of the log are
+    read, and rolled up once for both tables, whose partitions of these hours are
+    replaced. Each rerun hour is then recorded in the run history.
     Returns the number of hours rerun.
     """
-    from routelens.operators.rollups import status_rollup
-
     hours = [r["hour_start"] for r in plan.where(F.col("reason") != "running").select("hour_start").collect()]
     if not hours:
         return 0
     hour_ids = sorted(int(utc(h).timestamp()) // 3600 for h in hours)
-    hour_col = F.floor(F.unix_seconds("timestamp") / F.lit(3600))
-    sliced = raw_access_log_like(source).where(F.col("timestamp").isNotNull() & hour_col.isin(hour_ids))
-    for table, rows in (
-        (route_table, route_rollup(sliced, FIVE_MINUTES, run_time)),
-        (status_table, status_rollup(sliced, FIVE_MINUTES, run_time)),
-    ):
-        replace_partitions(rows, table, hour_ids, PARQUET_ZSTD, BY_HOUR)
+    sliced = source.select(*ROLLUP_INPUT_COLUMNS).where(within_hours(sorted(hours)))
+    with scratch_table(shared_rollup(sliced), "backfill-rollup") as shared:
+        for table, rollup in ((route_table, route_rollup_of_shared), (status_table, status_rollup_of_shared)):
+            replace_partitions(rollup(shared, processed_at=run_time), table, hour_ids, PARQUET_ZSTD, BY_HOUR)
     next_id = spark.table(history_table).agg(F.max("run_id")).first()[0] or 0
     finished = datetime.now(tz=UTC).replace(microsecond=0)
     records = [
@@ -229,10 +224,6 @@ def run_backfill(
     return len(records)
 
 
-def raw_access_log_like(source: DataFrame) -> DataFrame:
-    return source.select(*ACCESS_LOG_COLUMNS)
-
-
 def backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours the run history leaves incomplete, with why; the plan is then
     executed: every hour not still running is rerun in replace mode into the
