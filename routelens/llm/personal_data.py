@@ -1,18 +1,24 @@
 """Personal data: fixed patterns, and a skip-chain conditional random field.
 
-Patterns find e-mail and IP addresses, card and phone numbers in whole texts. They
-also teach the field, which labels every word with a digit or an ``@``: such words
-are its variables, all others are outside by definition. Neighbouring words and
-equal or similar words anywhere in the document share potentials, and messages
-passed around these loops make their labels agree. So a phone number that a text
-first gives in full is also found where it is repeated without its ``+``.
+Patterns find e-mail and IP addresses, card and phone numbers in whole texts. The
+field labels every word with a digit or an ``@``: such words are its variables, all
+others are outside by definition. Neighbouring words and equal or similar words
+anywhere in the document share potentials, and messages passed around these loops
+make their labels agree. So a phone number that a text first gives in full is also
+found where it is repeated without its ``+``.
+
+The patterns teach the field, but it is to find what they miss. So it also learns from
+copies in which their matches are disguised (no ``+``, other separators, ``[.]`` for a
+dot), and from copies that have a date, a sum or another ordinary number instead.
 
 Null and empty texts have no spans. Spans count code points, their end exclusive.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,28 +78,32 @@ def _soundness(word: str) -> int:
     """Whether a long number has a card's check digit (1 no, 2 yes), and four numbers
     with dots are an address (3 no, 4 yes); 0 for other words."""
     numbers = re.findall("[0-9]+", word)
-    if word.count(".") >= 3 and len(numbers) == 4:
-        return 3 + all(map(_is_octet, numbers))
+    dotted = word.count(".") >= 3 and len(numbers) == 4
+    if dotted and all(map(_is_octet, numbers)):
+        return 4
     joined = "".join(numbers)
-    return 1 + _luhn(joined) if 16 <= len(joined) <= 19 else 0
+    return 1 + _luhn(joined) if 16 <= len(joined) <= 19 else 3 * dotted
 
 
 def _features(word: str) -> tuple[int, ...]:
     """Numbers of the word's traits, one from each group of 16."""
     digits = sum(map(str.isdigit, word))
     letters = sum(map(str.isalpha, word))
+    runs = [len(r) for r in re.findall("[0-9]+", word)] or [1]
     traits = (
         digits if digits < 4 else min(4 + digits // 2, 15),
         min(letters, 15),
         min(word.count("."), 7) + 8 * ("@" in word),
         min(word.count("-"), 7) + 8 * ("(" in word),
-        min(max(map(len, re.findall("[0-9]+", word)), default=0), 15),
+        min(max(runs), 15),
         _soundness(word) + 8 * ("+" in word),
+        4 * min(runs[0] - 1, 3) + min(runs[-1] - 1, 3),
+        ("[" in word) + 2 * (":" in word) + 4 * ("/" in word or "_" in word) + 8 * ("," in word[:-1]),
     )
     return tuple(16 * i + t for i, t in enumerate(traits))
 
 
-GROUPS = 6
+GROUPS = 8
 TRAITS = 16 * GROUPS
 STATES = len(KINDS) + 1
 
@@ -131,6 +141,40 @@ def marked_words(text: str) -> Marked:
     )
 
 
+class _Ties:
+    """Messages between the variables of one or more texts: how their neighbours' and
+    their likes' labels change the chance of each label, as logs."""
+
+    def __init__(self, next_to: np.ndarray, alike: np.ndarray) -> None:
+        pairs = np.concatenate([next_to, alike])
+        # Messages run both ways along each pair.
+        self.source, self.target = np.concatenate([pairs, pairs[:, ::-1]]).T
+        self.next_to, self.pairs = len(next_to), len(pairs)
+        self.messages = np.zeros((2 * len(pairs), STATES))
+
+    def belief(self, own: np.ndarray) -> np.ndarray:
+        return own + np.stack([np.bincount(self.target, m, len(own)) for m in self.messages.T], 1)
+
+    def without_answer(self, belief: np.ndarray) -> np.ndarray:
+        """What each sender believes, but for what the receiver told it."""
+        left = belief[self.source] - np.roll(self.messages, self.pairs, 0)
+        return np.exp(left - left.max(1, keepdims=True))
+
+    def send(self, own: np.ndarray, next_to: np.ndarray, alike: np.ndarray, rounds: int) -> np.ndarray:
+        """The belief of each variable after some more rounds of messages."""
+        for _ in range(rounds if self.pairs else 0):
+            told = self.without_answer(self.belief(own))
+            n, p = self.next_to, self.pairs
+            parts = ((told[:n], next_to), (told[n:p], alike), (told[p : p + n], next_to.T), (told[p + n :], alike.T))
+            sent = np.concatenate([t @ np.exp(table) for t, table in parts])
+            self.messages = 0.5 * self.messages + 0.5 * np.log(sent / sent.sum(1, keepdims=True))
+        return self.belief(own)
+
+
+def _chances(belief: np.ndarray) -> np.ndarray:
+    return np.exp(belief - np.logaddexp.reduce(belief, 1)[:, None])
+
+
 @dataclass
 class SkipChainField:
     """Log-potentials: of each trait with each label, and of the labels of
@@ -140,24 +184,10 @@ class SkipChainField:
     next_to: np.ndarray
     alike: np.ndarray
 
-    def marginals(self, words: Marked, rounds: int = 8) -> np.ndarray:
+    def marginals(self, words: Marked, rounds: int = 12) -> np.ndarray:
         """Label probabilities of each word after `rounds` of message passing."""
         own = self.trait[words.traits].sum(1)
-        pairs = np.concatenate([words.next_to, words.alike])
-        tables = np.concatenate([np.repeat(t[None], len(p), 0) for t, p in ((self.next_to, words.next_to), (self.alike, words.alike))])
-        # Messages run both ways along each pair.
-        source, target = np.concatenate([pairs, pairs[:, ::-1]]).T
-        tables = np.concatenate([tables, tables.transpose(0, 2, 1)])
-        back = np.roll(np.arange(len(source)), len(pairs))
-        messages = np.zeros((len(source), STATES))
-        belief = own
-        for _ in range(rounds if len(pairs) else 0):
-            sent = (belief[source] - messages[back])[:, :, None] + tables
-            sent = np.logaddexp.reduce(sent, 1)
-            messages = 0.5 * messages + 0.5 * (sent - np.logaddexp.reduce(sent, 1)[:, None])
-            belief = own.copy()
-            np.add.at(belief, target, messages)
-        return np.exp(belief - np.logaddexp.reduce(belief, 1)[:, None])
+        return _chances(_Ties(words.next_to, words.alike).send(own, self.next_to, self.alike, rounds))
 
 
 def _labels(words: Marked, spans: list[tuple[int, int, int]]) -> np.ndarray:
@@ -170,58 +200,135 @@ def _labels(words: Marked, spans: list[tuple[int, int, int]]) -> np.ndarray:
     return labels
 
 
-def _agreement(counts: np.ndarray) -> np.ndarray:
-    """How much more often two labels meet than if they were independent, as a log."""
-    joint = (counts + counts.T + 0.5) / (counts + counts.T + 0.5).sum()
-    return np.log(joint / np.outer(joint.sum(1), joint.sum(0)))
-
+def _disguised(kind: int, match: str, rng: random.Random) -> str:
+    """The match written as the patterns don't know it."""
+    numbers = re.findall("[0-9]+", match)
+    if KINDS[kind] == "email":
+        name, _, host = match.partition("@")
+        return rng.choice((f"{name}[@]{host}", f"{name}@{host.replace('.', '[.]')}"))
+    if KINDS[kind] == "ip":
+        return rng.choice(("[.]", "(.)")).join(numbers)
+    if KINDS[kind] == "card":
+        return rng.choice("./_").join(re.findall("[0-9]{1,4}", "".join(numbers)))
+    local = numbers[1:] if len(numbers) > 2 else numbers
+    code = str(rng.randrange(1, 10 ** rng.randrange(1, 4)))  # one country's numbers tell about the others'
+    whole = [code, *local]
+    return rng.choice((code + match[1 + len(numbers[0]) :], " ".join(whole), "-".join(whole), "-".join(local), ".".join(local), "/".join(local)))
+
+
+def _ordinary(rng: random.Random) -> str:
+    """A number that is nobody's: a time, date, sum, size, version, book or order number."""
+    n = rng.randrange
+    month, day, year = n(1, 13), n(1, 32), n(1800, 2100)
+    wrong = str(n(10**15, 10**16))
+    return rng.choice((
+        str(n(10 ** n(1, 7))), str(n(10**6, 10**10)), str(year), f"{year}-{year + n(1, 30)}", f"{year}-{month:02}-{day:02}",
+        f"{day}.{month}.{year}", f"{month}/{day}/{year}", f"{n(24)}:{n(60):02}", f"{n(1000)},{n(1000):03}.{n(100):02}", f"{n(1, 99)},{n(1000):03},{n(1000):03}",
+        f"{n(100)}.{n(100)}", f"{n(20)}.{n(20)}.{n(400)}", f"{n(10000)}x{n(10000)}", f"978-{n(10)}-{n(10, 100)}-{n(10**5, 10**6)}-{n(10)}",
+        f"{n(100)}%", f"({n(1000)})", f"A{n(10**6)}", f"@team{n(100)}", wrong if not _luhn(wrong) else wrong[:-1] + str((int(wrong[-1]) + 1) % 10),
+    ))
+
+
+def _lessons(text: str, most_words: int, most_matches: int = 4) -> list[tuple[Marked, np.ndarray]]:
+    """What the field learns from a text, as variables with their labels.
+
+    First the text itself; of longer ones a stretch of `most_words` variables. Then, for up
+    to `most_matches` matches of the patterns, their surroundings three times over: with the
+    match disguised and perhaps named again in short, and with ordinary numbers instead."""
+    rng = random.Random(zlib.crc32(text.encode()))
+    spans = marked_words(text).spans
+    if len(spans) > most_words:
+        first = rng.randrange(len(spans) - most_words + 1)
+        text = text[spans[first][0] : spans[first + most_words - 1][1]]
+    matches = pattern_spans(text)
+    made = [(text, matches)]
+    for kind, start, end in 3 * rng.sample(matches, min(most_matches, len(matches))):
+        before = text[max(0, start - 60) : start].partition(" ")[2]
+        after = text[end : end + 60].rpartition(" ")[0]
+        match = text[start:end]
+        form = _disguised(kind, match, rng)
+        short = form
+        if KINDS[kind] == "phone":  # the last numbers with seven digits or more
+            short = re.search(r"([0-9]{7,}|[0-9]{1,6}[^0-9]+[0-9]{1,6})$", match)[0].replace(" ", "-")
+            form = rng.choice((form, match))
+        lesson = before + form + after
+        known = [(kind, len(before), len(before) + len(form))]
+        if rng.randrange(2):
+            known.append((kind, len(lesson) + 5, len(lesson) + 5 + len(short)))
+            lesson += f" and {short} too"
+        made.append((lesson, pattern_spans(lesson) + known))
+        number = _ordinary(rng)
+        lesson = f"{before}{number}{after} and {rng.choice((number, _ordinary(rng), short if KINDS[kind] == 'phone' else number))} too"
+        made.append((lesson, pattern_spans(lesson)))
+    return [(words, _labels(words, known)) for words, known in ((marked_words(t), k) for t, k in made)]
+
+
+def _learnt(traits: np.ndarray, labels: np.ndarray, next_to: np.ndarray, alike: np.ndarray, steps: int) -> SkipChainField:
+    """All potentials together, by the likelihood of the labels.
+
+    Its slope is what the labels show less what the field expects. Potentials change
+    little in a step, so the messages of the step before need only two more rounds."""
+    field = SkipChainField(np.zeros((TRAITS, STATES)), np.zeros((STATES, STATES)), np.zeros((STATES, STATES)))
+    learnt = (field.trait, field.next_to, field.alike)
+    means, squares = ([np.zeros_like(w) for w in learnt] for _ in range(2))
+    wanted, ties = np.eye(STATES)[labels], _Ties(next_to, alike)
+    for step in range(1, steps + 1 if len(labels) else 0):
+        belief = ties.send(field.trait[traits].sum(1), field.next_to, field.alike, 2)
+        miss = wanted - _chances(belief)
+        slopes = [sum(np.stack([np.bincount(group, m, TRAITS) for m in miss.T], 1) for group in traits.T)]
+        told = ties.without_answer(belief)
+        for table, part in ((field.next_to, slice(0, ties.next_to)), (field.alike, slice(ties.next_to, ties.pairs))):
+            left, right = told[: ties.pairs][part], told[ties.pairs :][part]
+            both = ((left @ np.exp(table)) * right).sum(1, keepdims=True)
+            shown = wanted[ties.source[: ties.pairs][part]].T @ wanted[ties.target[: ties.pairs][part]]
+            slopes.append(shown - np.exp(table) * ((left / both).T @ right))
+        slopes[2] = slopes[2] + slopes[2].T  # alike words have no order
+        # Adam: steps of like size for common and for rare traits, shorter towards the end.
+        rate = 0.1 * (1 - step / (steps + 1))
+        for weights, mean, square, slope in zip(learnt, means, squares, slopes):
+            slope = slope - 0.05 * weights
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope**2 - square)
+            weights += rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+    return field
+
+
+def fit_field(docs: DataFrame, most_documents: int = 1000, most_words: int = 100, steps: int = 200) -> SkipChainField:
+    """Train on at most `most_documents` different texts with a digit or an @, chosen by a
+    hash, and on at most `most_words` such words in a row of each."""
 
-def fit_field(docs: DataFrame, most_documents: int = 4000, steps: int = 300) -> SkipChainField:
-    """Train on at most `most_documents` documents with a digit or an @, chosen by a
-    hash of their id; the patterns label their words. Trait potentials come from a
-    softmax regression, pair potentials from how often labels meet."""
     def observe(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
-            text = text.as_py()
-            words = marked_words(text)
-            labels = _labels(words, pattern_spans(text)).tolist()
-            rows.append({
-                "traits": words.traits.ravel().tolist(),
-                "labels": labels,
-                "next_to": [STATES * labels[i] + labels[j] for i, j in words.next_to],
-                "alike": [STATES * labels[i] + labels[j] for i, j in words.alike],
-            })
+            row = {"traits": [], "labels": [], "next_to": [], "alike": []}
+            for words, labels in _lessons(text.as_py(), most_words):
+                before = len(row["labels"])
+                row["traits"] += words.traits.ravel().tolist()
+                row["next_to"] += (words.next_to + before).ravel().tolist()
+                row["alike"] += (words.alike + before).ravel().tolist()
+                row["labels"] += labels.tolist()
+            rows.append(row)
         return pa.array(rows, pa.struct([(n, pa.list_(pa.int32())) for n in ("traits", "labels", "next_to", "alike")]))
 
     observed = F.arrow_udf(observe, "traits array<int>, labels array<int>, next_to array<int>, alike array<int>")
-    marked = docs.where(docs["text"].rlike("[0-9@]")).select(docs["doc_id"], docs["text"])
-    rows = (
-        marked.select(F.xxhash64("doc_id").alias("order"), "doc_id", observed("text").alias("seen"))
-        .orderBy("order", "doc_id")
-        .limit(most_documents)
-        .select("seen.*")
-        .toArrow()
-    )
+    marked = docs.where(docs["text"].rlike("[0-9@]")).select(F.xxhash64(docs["text"]).alias("order"), docs["text"].alias("text"))
+    last = marked.select("order").distinct().orderBy("order").limit(most_documents).agg(F.max("order")).first()[0]
+    chosen = marked.where(F.col("order") <= F.lit(last).cast("long")).dropDuplicates(["order"])
+    rows = chosen.select("order", observed("text").alias("seen")).orderBy("order").select("seen.*").toArrow()
     traits, labels, next_to, alike = (np.asarray(c.combine_chunks().flatten(), np.int64) for c in rows.columns)
-    traits = traits.reshape(-1, GROUPS)
-    weights = np.zeros((TRAITS, STATES))
-    wanted = np.eye(STATES)[labels]
-    for _ in range(steps if len(labels) else 0):
-        scores = weights[traits].sum(1)
-        miss = wanted - np.exp(scores - np.logaddexp.reduce(scores, 1)[:, None])
-        gradient = np.zeros_like(weights)
-        for group in traits.T:
-            gradient += np.stack([np.bincount(group, m, TRAITS) for m in miss.T], 1)
-        seen = np.bincount(traits.ravel(), minlength=TRAITS)[:, None]
-        weights += 0.8 * (gradient - 0.01 * weights) / (seen + 1.0)
-    tables = [_agreement(np.bincount(p, minlength=STATES**2).reshape(STATES, STATES)) for p in (next_to, alike)]
-    return SkipChainField(weights, *tables)
+    words = rows["labels"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    before = np.cumsum(words) - words
+
+    def pairs(column: str, ends: np.ndarray) -> np.ndarray:
+        of_text = rows[column].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
+        return (ends + np.repeat(before, of_text)).reshape(-1, 2)
+
+    return _learnt(traits.reshape(-1, GROUPS), labels, pairs("next_to", next_to), pairs("alike", alike), steps)
 
 
 def find_spans(text: str | None, field: SkipChainField, sure: float = 0.5) -> list[tuple[int, int, int, bool]]:
     """(kind, start, end, base) of all spans: the patterns' (base) and the field's,
-    which never overlap those."""
+    which never overlap those. Only phone numbers run over several words."""
     if not text or not _DIGIT.search(text):
         return []
     base = pattern_spans(text)
@@ -235,7 +342,7 @@ def find_spans(text: str | None, field: SkipChainField, sure: float = 0.5) -> li
         i = 0
         while i < len(label):
             j = i
-            while label[i] and j in following and label[j + 1] == label[i]:
+            while label[i] == 1 + KINDS.index("phone") and j in following and label[j + 1] == label[i]:
                 j += 1
             if label[i]:
                 start, end = words.spans[i][0], words.spans[j][1]

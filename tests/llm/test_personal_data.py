@@ -65,6 +65,37 @@ def test_repeated_words_agree(trained):
     assert [(text[s:e], base) for _, s, e, base in found] == [("+49 351 5550123", True), ("5550123", False)]
 
 
+def test_disguised_data_is_found_and_ordinary_numbers_stay(trained):
+    """Forms of data that no pattern knows, with numbers that training never saw."""
+    field, rng = trained[1], random.Random(5)
+    found = {"phone": 0, "email": 0}
+    for _ in range(200):
+        area, line = rng.randrange(100, 999), rng.randrange(1000000, 9999999)
+        forms = {"phone": rng.choice((f"49 {area} {line}", f"{area}-{line}", f"49-{area}-{line}")), "email": f"user{rng.randrange(400)}[@]example.org"}
+        for kind, form in forms.items():
+            text = f"Last week we got {form} from them."
+            assert personal_data.pattern_spans(text) == []
+            found[kind] += [(personal_data.KINDS[k], text[s:e]) for k, s, e, _ in personal_data.find_spans(text, field)] == [(kind, form)]
+    assert min(found.values()) >= 180, found
+    ordinary = ("1987", "2024-05-17", "3.11.2019", "12:45", "1,250,000.00", "v2.4.17", "640x480", "35%", "1990-1995", "978-3-16-148410-0", "4471902")
+    for number in ordinary:
+        assert personal_data.find_spans(f"Last week we got {number} from them.", field) == [], number
+
+
+def test_data_beside_other_numbers(trained):
+    """The card pattern takes both numbers as one and drops it, as it is too long."""
+    text = "Paid with 4111111111111111 4111111111111111 twice."
+    assert personal_data.pattern_spans(text) == []
+    assert all(text[s:e] == "4111111111111111" for _, s, e, _ in personal_data.find_spans(text, trained[1]))
+
+
+def test_training_takes_equal_texts_once_and_any_order(spark):
+    rows = [(i, f"Call +49 351 55{i:05} or 00{i} at {i}:00.") for i in range(30)]
+    one = personal_data.fit_field(documents(spark, rows))
+    many = personal_data.fit_field(documents(spark, [*reversed(rows), *rows, (None, rows[3][1])], 5))
+    assert (one.trait == many.trait).all() and (one.next_to == many.next_to).all()
+
+
 def test_redaction(spark, trained):
     field = trained[1]
     table = documents(spark, [(1, "Write to a@b.org."), (2, None), (3, "")])
