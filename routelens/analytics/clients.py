@@ -12,6 +12,7 @@ from routelens.functions.time import day_start, hour_start, utc_date
 from routelens.sources.tables import raw_access_log
 
 SESSION_GAP_SECONDS = 30 * 60
+SESSION_ROWS_PER_TASK = 200_000
 
 
 def _timed(log: DataFrame) -> DataFrame:
@@ -174,21 +175,29 @@ def sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFram
     """Sessions of each (remote_addr, user_agent): runs of requests with no
     silence longer than gap_seconds.
 
-    Within one gap-wide slot of time no two requests can be more than the gap
-    apart, so a session can only break between slots. The log is reduced once
-    to (client, slot, route) rows with first/last time and count; one window
+    Within a slot of time no wider than the gap no two requests can be more than
+    the gap apart, so a session can only break between slots. The log is reduced
+    once to (client, slot, route) rows with first/last time and count; one window
     pass over a client's rows then finds each slot's first request, the last
     request of all earlier slots, whether the slot starts a session, and the
     session's starting slot. A client's rows are bounded by the time span
     (and routes), not by its traffic, so a crawler sending a third of all
     rows costs no more than any steady client.
+
+    Both steps are dealt out to as many tasks as the log's length asks for, so a
+    task's memory doesn't grow with it. Slots are a quarter of the gap, which
+    spreads a busy client's requests over more tasks.
     """
     keys = ["remote_addr", "user_agent"]
-    slot = F.floor(F.unix_micros("timestamp") / F.lit(gap_seconds * 1_000_000)).alias("slot")
+    tasks = max(log.sparkSession.sparkContext.defaultParallelism, log.count() // SESSION_ROWS_PER_TASK + 1)
+    slot = F.floor(F.unix_micros("timestamp") / F.lit(gap_seconds * 250_000)).alias("slot")
     pieces = (
         log.where(F.col("timestamp").isNotNull() & F.col("remote_addr").isNotNull())
-        .groupBy(*keys, slot, "http_route")
+        .select(*keys, slot, "http_route", "timestamp")
+        .repartition(tasks, *keys, "slot", "http_route")
+        .groupBy(*keys, "slot", "http_route")
         .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("n"))
+        .repartition(tasks, *keys)
     )
     w = Window.partitionBy(*keys).orderBy("slot")
     slot_first = F.min("first").over(w.rangeBetween(0, 0))

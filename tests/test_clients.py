@@ -1,8 +1,10 @@
 import re
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pandas as pd
 
+from routelens.analytics import clients
 from routelens.analytics.clients import client_network_rollup
 from routelens.functions.clients import client_network
 
@@ -27,3 +29,14 @@ def test_network_rollup_counts_addresses_and_bytes(spark, sf001):
         if (r.network or "").endswith("/24")
     }
     assert got == {k: (len(a), n, b) for k, (a, n, b) in expected.items()}
+
+
+def test_longer_logs_get_more_session_tasks(spark, monkeypatch):
+    monkeypatch.setattr(clients, "SESSION_ROWS_PER_TASK", 10)
+    noon = datetime(2026, 2, 2, 12)
+    # 60 clients, each with two requests half an hour apart and one a moment later than that.
+    rows = [(f"10.0.0.{i}", None, noon + timedelta(minutes=m, seconds=s), "r") for i in range(60) for m, s in ((0, 0), (30, 0), (60, 1))]
+    log = spark.createDataFrame(rows, "remote_addr string, user_agent string, timestamp timestamp, http_route string")
+    found = clients.sessions(log)
+    assert found.rdd.getNumPartitions() == 19
+    assert sorted(r.requests for r in found.collect()) == [1] * 60 + [2] * 60
